@@ -29,6 +29,11 @@ def comparison_form(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
 
 
+def words(*texts: ColumnOrName) -> Column:
+    """List the lower-cased words of whole texts, in any script; a null text has none."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def drop_parentheticals(name: ColumnOrName) -> Column:
     """Delete each one-line `(...)` and the white space before it: `A (x) B` gives `A B`."""
     return F.regexp_replace(name, r"(?U)\s*\([^)\n]*\)", "")

@@ -138,7 +138,8 @@ def publish_global_fund_bundle(
             "08_Sector_Summary": (summary("sector"), "total_approved"),
             "09_Window_Summary": (summary("window"), "total_approved"),
         }
-        _complete(draft, tables, partial(exports.add_country_slices, draft, projects), "country_name")
+        slicing = partial(exports.add_country_slices, draft, projects)
+        _complete(draft, tables, slicing, "country_name")
     return draft
 
 

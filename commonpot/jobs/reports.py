@@ -57,7 +57,7 @@ def publish_combined_summary(
     folder: str,
     scope: Scope,
 ) -> Release:
-    """From the donor's tables in both bundles, publish the `summary` for the maps, and its `csv`."""
+    """From the donor's tables in both bundles, publish the `summary` and its `csv`."""
     combined = summary.combined_summary(
         country_bundle.table(bundles.country_donor_table(scope)),
         global_bundle.table(bundles.global_donor_table(scope)),

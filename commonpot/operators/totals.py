@@ -11,7 +11,7 @@ from commonpot.operators.selection import having
 
 
 def funding_measures() -> list[Column]:
-    """Aggregate contributions into `pledged`, `paid` and `contribution_rows` (those with a code)."""
+    """Aggregate contributions into `pledged`, `paid` and `contribution_rows` (with a code)."""
     return [
         total("pledge_amt").alias("pledged"),
         total("paid_amt").alias("paid"),
@@ -20,7 +20,7 @@ def funding_measures() -> list[Column]:
 
 
 def project_measures(budget_column: str = "project_budget") -> list[Column]:
-    """Aggregate projects into `project_count` (those with a code) and their summed budget."""
+    """Aggregate projects into `project_count` (with a code) and their summed budget."""
     return [
         F.count("chf_project_code").alias("project_count"),
         total("budget").alias(budget_column),

@@ -16,7 +16,7 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 RANK_ACCURACY = 1000
 
-# Below this many dollars, a double holds an amount to the cent.
+# Up to this many dollars, a double holds an amount to the cent.
 _EXACT_AS_DOUBLE = 10**13
 
 
@@ -64,7 +64,7 @@ def budget_quantiles(projects: DataFrame) -> DataFrame:
     # The sketch works in doubles, so an enormous budget must be looked up again to get its cents.
     # Parquet's statistics let this scan skip every file that holds none.
     enormous = (
-        budgets.where((F.col("budget") >= _EXACT_AS_DOUBLE) | (F.col("budget") <= -_EXACT_AS_DOUBLE))
+        budgets.where(~F.col("budget").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
         .join(broadcast_if_small(funds), FUND_ID)
         .groupBy(FUND_ID)
         .agg(

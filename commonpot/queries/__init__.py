@@ -57,7 +57,7 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
 
 def equivalent_sql() -> dict[str, str]:
     """Return by query name a DuckDB statement over views of the tables that has the same result."""
-    folder = files(__name__) / "sql"
-    texts = {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in folder.iterdir()}
+    entries = (files(__name__) / "sql").iterdir()
+    texts = {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
     shared = texts.pop("shared_definitions")
     return {name: f"{shared}\nSELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

@@ -10,7 +10,7 @@ from commonpot.sources.tables import Tables
 
 
 def published_summary(tables: Tables, folder: str, scope: Scope) -> Release:
-    """Publish the combined summary of the stored tables below `folder`, for the jobs that read it."""
+    """Publish the combined summary of the stored tables below `folder`, for later jobs to read."""
     combined = summary.combined_summary(
         donor_rows(tables.contributions, scope),
         flatten(global_donor_rows(tables.global_contributions, scope)),

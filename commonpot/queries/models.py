@@ -1 +1,44 @@
-"""Models."""
+"""Predictions. Each query trains its model and publishes it with a measure of its quality."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from commonpot.models import budgets, late_payments, sectors, topics
+from commonpot.models.store import PREDICTIONS
+from commonpot.operators.linking import linked_projects
+from commonpot.settings import DEFAULT_SCOPE, Scope
+from commonpot.sources.tables import Tables
+from commonpot.storage import output_folder
+
+
+def project_sector_classifier(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
+) -> DataFrame:
+    """A suggested sector for the year's projects and for all that lack one."""
+    projects, folder = Tables(spark, data_dir).projects, output_folder(spark, out_dir)
+    return sectors.publish(projects, folder, scope.year).table(PREDICTIONS)
+
+
+def project_budget_model(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
+) -> DataFrame:
+    """The expected budget of each of the year's projects, and whether its own is far from that."""
+    projects, folder = Tables(spark, data_dir).projects, output_folder(spark, out_dir)
+    return budgets.publish(projects, folder, scope.year).table(PREDICTIONS)
+
+
+def late_payment_model(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
+) -> DataFrame:
+    """The risk, for this and last year's pledges, of not being paid in full within 90 days."""
+    contributions, folder = Tables(spark, data_dir).contributions, output_folder(spark, out_dir)
+    return late_payments.publish(contributions, folder, scope.year).table(PREDICTIONS)
+
+
+def activity_topics(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
+) -> DataFrame:
+    """The themes of each supported fund's projects this year, with their typical words."""
+    tables = Tables(spark, data_dir)
+    linked = linked_projects(tables.projects, tables.contributions, scope)
+    release = topics.publish(linked, output_folder(spark, out_dir))
+    return topics.topics_by_fund(release.table(PREDICTIONS))

@@ -2,8 +2,8 @@ WITH lists AS (
     SELECT contribution_id, contribution_year,
         unnest(['pledges', 'commitments', 'receipts', 'writeoffs']) AS list_name,
         unnest([pledges, commitments, receipts, [
-            CASE WHEN e IS NOT NULL
-                THEN {'entry_date': e.entry_date, 'currency': NULL::TEXT, 'amount_usd': e.amount_usd}
+            CASE WHEN e IS NOT NULL THEN
+                {'entry_date': e.entry_date, 'currency': NULL::TEXT, 'amount_usd': e.amount_usd}
             END FOR e IN writeoffs
         ]]) AS entries
     FROM global_contributions

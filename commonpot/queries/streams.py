@@ -62,7 +62,7 @@ def stream_global_feed_ingest(
 def stream_supported_projects(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
 ) -> DataFrame:
-    """The projects whose fund has the donor's money for their year, whichever was reported first."""
+    """The projects whose fund has the donor's money for their year, whichever came first."""
     tables = Tables(spark, data_dir)
     job = linking.supported_projects(
         tables.stream("fund_projects"),

@@ -222,7 +222,7 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> Release:
 
 
 def unused_folders(spark: SparkSession, folder: str) -> list[str]:
-    """List the folders of earlier releases and failed runs that the current release does not use."""
+    """List the folders of earlier releases and failed runs that are no longer in use."""
     release = current_release(spark, folder)
     used = {part.partition("/")[0] for table in release.tables.values() for part in table.parts}
     return [
