@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from commonpot.jobs import bundles, ingest, reports
 from commonpot.jobs.methodology import Provenance
 from commonpot.jobs.refresh import STAGES, Refresh
+from commonpot.plans.crosswalk import annotated_crosswalk
 from commonpot.queries import catalog
 from commonpot.session import build_session
 from commonpot.settings import DEFAULT_SCOPE, SNAPSHOT_DATE, Scope
 from commonpot.sinks.releases import Release, current_release, publish_table, unused_folders
 from commonpot.sources.downloads import CONTRIBUTION, PROJECT, read_folder
+from commonpot.sources.lookups import BuiltInLookups
 from commonpot.sources.tables import Tables
 from commonpot.sources.xml_feed import PROJECT_TAG
 
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the stored Parquet tables"},
+    "--lookups": {"help": "folder of announcements, aliases and note rules; default: built in"},
+    "--boundaries": {"help": "Parquet table of country shapes, for the labelled map"},
     "--out": {"required": True, "help": "folder to publish in"},
     "--contributions": {"required": True, "help": "folder of downloaded contribution files"},
     "--projects": {"required": True, "help": "folder of downloaded project files"},
@@ -62,11 +66,13 @@ def _parser() -> ArgumentParser:
 
     add("load-csv", _load_csv, "--files", "--feed", "--out")
     add("load-xml", _load_xml, "--files", "--feed", "--out", "--year", "--record-tag")
-    add("country-bundle", _country_bundle, "--tables", *_BUNDLE)
+    add("country-bundle", _country_bundle, "--lookups", *_BUNDLE)
     add("funding-bundle", _funding_bundle, *_BUNDLE)
     add("global-bundle", _global_bundle, *_BUNDLE)
     add("paid-ratios", _paid_ratios, "--funding-bundle", "--out", "--run-time", *_SCOPE)
-    sources = ("--country-bundle", "--global-bundle", "--tables")
+    add("charts", _charts, "--funding-bundle", "--out", *_SCOPE)
+    add("crosswalk", _crosswalk, "--country-bundle", "--lookups", "--out", "--run-time", *_SCOPE)
+    sources = ("--country-bundle", "--global-bundle", "--lookups", "--boundaries")
     add("summary", _summary, *sources, "--out", "--run-time", *_SCOPE)
     add("refresh", _refresh, "--tables", "--out", "--run-id", "--hold-at", *_SCOPE)
     add("queries", _list_queries)
@@ -97,11 +103,11 @@ def _load_xml(options: Namespace) -> None:
 
 def _country_bundle(options: Namespace) -> None:
     """Rebuild the country-fund bundle, with the crosswalk, from CSV files."""
-    tables = Tables(_session(), options.tables)
+    lookups = _lookups(options)
     bundle = bundles.publish_country_fund_bundle(
         _both_feeds(options),
-        tables.announcements,
-        tables.aliases,
+        lookups.announcements,
+        lookups.aliases,
         options.out,
         _scope(options),
         _provenance(options),
@@ -131,23 +137,45 @@ def _paid_ratios(options: Namespace) -> None:
     _print_tables(reports.publish_paid_ratios(bundle, options.out, scope, options.run_time.date()))
 
 
+def _charts(options: Namespace) -> None:
+    """Publish the data of the three charts from the donor's funding bundle."""
+    bundle = current_release(_session(), options.funding_bundle)
+    _print_tables(reports.publish_charts(bundle, options.out, _scope(options)))
+
+
+def _crosswalk(options: Namespace) -> None:
+    """Publish the annotated crosswalk from the country-fund bundle."""
+    bundle, lookups = current_release(_session(), options.country_bundle), _lookups(options)
+    table = annotated_crosswalk(
+        bundle.table(bundles.COUNTRY_CONTRIBUTIONS),
+        bundle.table(bundles.COUNTRY_PROJECTS),
+        lookups.announcements,
+        lookups.aliases,
+        lookups.note_rules,
+        _scope(options),
+    )
+    _print_tables(reports.publish_crosswalk(table, options.out, options.run_time.date()))
+
+
 def _summary(options: Namespace) -> None:
-    """Publish the combined summary, its printed form and both maps' data from two bundles."""
-    tables, out = Tables(_session(), options.tables), options.out
+    """Publish the combined summary, its printed form and the maps' data from two bundles."""
+    spark, lookups, out = _session(), _lookups(options), options.out
     combined = reports.publish_combined_summary(
-        current_release(tables.spark, options.country_bundle),
-        current_release(tables.spark, options.global_bundle),
-        tables.announcements,
-        tables.aliases,
+        current_release(spark, options.country_bundle),
+        current_release(spark, options.global_bundle),
+        lookups.announcements,
+        lookups.aliases,
         f"{out}/summary",
         _scope(options),
     )
     _print_tables(
         combined,
         reports.publish_summary_display(combined, f"{out}/display", options.run_time.date()),
-        reports.publish_choropleth(combined, tables.aliases, f"{out}/choropleth"),
-        reports.publish_labelled_map(combined, tables.boundaries, tables.aliases, f"{out}/map"),
+        reports.publish_choropleth(combined, lookups.aliases, f"{out}/choropleth"),
     )
+    if options.boundaries:
+        shapes = spark.read.parquet(options.boundaries)
+        _print_tables(reports.publish_labelled_map(combined, shapes, lookups.aliases, f"{out}/map"))
 
 
 def _refresh(options: Namespace) -> None:
@@ -195,6 +223,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _lookups(options: Namespace) -> Tables | BuiltInLookups:
+    return Tables(_session(), options.lookups) if options.lookups else BuiltInLookups(_session())
+
+
 def _scope(options: Namespace) -> Scope:
     return Scope(options.donor, options.global_donor, options.year, options.donor_label)
 

@@ -5,7 +5,7 @@ those. The table `contents` lists all tables and slices in reading order with th
 totals as read back; `quarantine` holds what could not be loaded.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,14 @@ from commonpot.sources.downloads import CONTRIBUTION, PROJECT, of_feed, of_feed_
 
 CONTENTS = "contents"
 
+# The raw tables of the country-fund bundle, the donor's funding bundle and the global-fund bundle.
+COUNTRY_PROJECTS = "02_RAW_ProjectSummary"
+COUNTRY_CONTRIBUTIONS = "03_RAW_Contribution"
+FUNDING_PROJECTS = "RAW_CBPF_ProjectSummary"
+FUNDING_CONTRIBUTIONS = "RAW_CBPF_Contribution"
+GLOBAL_CONTRIBUTIONS = "02_RAW_CERF_Contributions"
+GLOBAL_PROJECTS = "03_RAW_CERF_Projects"
+
 
 def country_donor_table(scope: Scope) -> str:
     """Name the table of the donor's rows in the country-fund bundle."""
@@ -60,8 +68,7 @@ def publish_country_fund_bundle(
     )
     with publishing(downloads.sparkSession, folder) as draft:
         projects, contributions = _load(
-            draft,
-            {"02_RAW_ProjectSummary": project_entries, "03_RAW_Contribution": contribution_entries},
+            draft, {COUNTRY_PROJECTS: project_entries, COUNTRY_CONTRIBUTIONS: contribution_entries}
         )
         notes = methodology.country_fund_methodology(announcements, scope, provenance)
         countries = crosswalk.country_crosswalk(
@@ -69,8 +76,8 @@ def publish_country_fund_bundle(
         )
         tables = {
             "01_Methodology": (notes, None),
-            "02_RAW_ProjectSummary": (projects, "budget"),
-            "03_RAW_Contribution": (contributions, "paid_amt"),
+            COUNTRY_PROJECTS: (projects, "budget"),
+            COUNTRY_CONTRIBUTIONS: (contributions, "paid_amt"),
             country_donor_table(scope): (donor_rows(contributions, scope), "paid_amt"),
             f"05_{scope.donor_label}_Country_Crosswalk": (countries, "paid"),
         }
@@ -86,18 +93,14 @@ def publish_donor_funding_bundle(
     project_entries, contribution_entries = _csv_entries(downloads)
     with publishing(downloads.sparkSession, folder) as draft:
         projects, contributions = _load(
-            draft,
-            {
-                "RAW_CBPF_ProjectSummary": project_entries,
-                "RAW_CBPF_Contribution": contribution_entries,
-            },
+            draft, {FUNDING_PROJECTS: project_entries, FUNDING_CONTRIBUTIONS: contribution_entries}
         )
         notes = methodology.donor_funding_methodology(draft.spark, scope, provenance)
         tables = {
             "README_Methodology": (notes, None),
             "Funding": (funding.funding_by_fund(contributions, scope), "paid_amt"),
-            "RAW_CBPF_ProjectSummary": (projects, "budget"),
-            "RAW_CBPF_Contribution": (contributions, "paid_amt"),
+            FUNDING_PROJECTS: (projects, "budget"),
+            FUNDING_CONTRIBUTIONS: (contributions, "paid_amt"),
             funding_donor_table(scope): (donor_rows(contributions, scope), "paid_amt"),
         }
         slicing = partial(exports.add_fund_name_slices, draft, projects, contributions, scope)
@@ -114,11 +117,7 @@ def publish_global_fund_bundle(
     project_entries = xml_feed.project_entries(of_feed(files, PROJECT))
     with publishing(downloads.sparkSession, folder) as draft:
         contributions, projects = _load(
-            draft,
-            {
-                "02_RAW_CERF_Contributions": contribution_entries,
-                "03_RAW_CERF_Projects": project_entries,
-            },
+            draft, {GLOBAL_CONTRIBUTIONS: contribution_entries, GLOBAL_PROJECTS: project_entries}
         )
         checks = global_fund.validation_checks(contributions, projects, scope)
         notes = methodology.global_fund_methodology(draft.spark, scope, provenance)
@@ -129,8 +128,8 @@ def publish_global_fund_bundle(
         tables = {
             "00_Validation_Checks": (checks, None),
             "01_Methodology": (notes, None),
-            "02_RAW_CERF_Contributions": (contributions, "received_amount_usd"),
-            "03_RAW_CERF_Projects": (projects, "total_amount_approved"),
+            GLOBAL_CONTRIBUTIONS: (contributions, "received_amount_usd"),
+            GLOBAL_PROJECTS: (projects, "total_amount_approved"),
             global_donor_table(scope): (own, "received_amount_usd"),
             f"05_{scope.donor_label}_CERF_Summary": (global_fund.donor_metrics(own, scope), None),
             "06_Country_Summary": (summary("country"), "total_approved"),
@@ -159,7 +158,7 @@ def _load(draft: Draft, raw_tables: Mapping[str, DataFrame]) -> list[DataFrame]:
 def _complete(
     draft: Draft,
     tables: Mapping[str, tuple[DataFrame, str | None]],
-    add_slices: partial[DataFrame],
+    add_slices: Callable[[], DataFrame],
     slice_key: str,
 ) -> None:
     """Write the tables that the draft still lacks, the slices, and then the contents.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from commonpot.jobs import bundles
 from commonpot.jobs.methodology import table_notes
-from commonpot.plans import crosswalk, funding, maps, summary
+from commonpot.operators.linking import FUND_NAME, linked_projects
+from commonpot.plans import crosswalk, funding, maps, projects, summary
 from commonpot.settings import Scope
 from commonpot.sinks.releases import Release, publishing
 
@@ -49,6 +50,21 @@ def publish_paid_ratios(
     return draft
 
 
+def publish_charts(funding_bundle: Release, folder: str, scope: Scope) -> Release:
+    """From the donor's funding bundle, publish the tables behind the three charts."""
+    own = funding_bundle.table(bundles.funding_donor_table(scope))
+    linked = linked_projects(funding_bundle.table(bundles.FUNDING_PROJECTS), own, scope, FUND_NAME)
+    with publishing(funding_bundle.spark, folder) as draft:
+        draft.write_all(
+            {
+                "funds": funding.funding_by_fund(own, scope),
+                "projects": projects.project_listing(linked),
+                "organizations": projects.top_organizations(linked),
+            }
+        )
+    return draft
+
+
 def publish_combined_summary(
     country_bundle: Release,
     global_bundle: Release,

@@ -1,10 +1,14 @@
-"""Themes in project titles and summaries, found by latent Dirichlet allocation."""
+"""Themes in project titles and summaries, found by latent semantic analysis and k-means.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+Principal components of the weighted words put texts with related wording close together even if
+they share no word. Clustering then iterates over a few numbers per project instead of its text.
+"""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonpot.functions.money import count_total, ratio, total
@@ -15,13 +19,16 @@ from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import having
 from commonpot.sinks.releases import Release
 
-TOPIC_COUNT = 10
+TOPIC_COUNT = 12
 WORDS_PER_LABEL = 8
 
 # Words in fewer projects than this share are names of places; those in more are stock phrases.
 RARE_SHARE = 0.005
 COMMON_SHARE = 0.1
 
+# The words' covariance matrix is decomposed on one machine, so its size is fixed.
+VOCABULARY_SIZE = 1024
+
 
 def train(
     projects: DataFrame, topic_count: int = TOPIC_COUNT, common_share: float = COMMON_SHARE
@@ -29,35 +36,49 @@ def train(
     """Learn the themes of the projects; there are none if their texts have no telling words."""
     texts = with_words(projects)
     counter = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=RARE_SHARE, maxDF=common_share, binary=True
+        inputCol="words",
+        outputCol="present",
+        minDF=RARE_SHARE,
+        maxDF=common_share,
+        vocabSize=VOCABULARY_SIZE,
+        binary=True,
     ).fit(texts)
     if not counter.vocabulary:
         return None
-    allocation = LDA(k=topic_count, maxIter=10, subsamplingRate=1.0, learningOffset=0.1, seed=1)
-    corpus = checkpoint(counter.transform(texts).select("features"))
-    return PipelineModel([counter, allocation.fit(corpus)])
+    corpus = checkpoint(counter.transform(texts).select("present"))
+    stages = [
+        IDF(inputCol="present", outputCol="weighted"),
+        PCA(k=min(topic_count, len(counter.vocabulary)), inputCol="weighted", outputCol="reduced"),
+        Normalizer(inputCol="reduced", outputCol="features"),
+    ]
+    reduction = Pipeline(stages=stages).fit(corpus)
+    directions = reduction.transform(corpus).select("features").where(_has_direction())
+    clusters = KMeans(k=topic_count, maxIter=10, seed=1).fit(checkpoint(directions))
+    return PipelineModel([counter, *reduction.stages, clusters])
 
 
 def score(model: PipelineModel | None, projects: DataFrame) -> DataFrame:
-    """Add each project's main theme as `topic_no` and `topic_words`; 0 and empty if it has none."""
+    """Add each project's theme as `topic_no` and `topic_words`; 0 and empty if it has none."""
     if model is None:
         return projects.withColumns({"topic_no": F.lit(0), "topic_words": F.lit("")})
-    counter, allocation = model.stages
-    vocabulary = counter.vocabulary
-    labels = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(allocation.describeTopics(WORDS_PER_LABEL).collect())
-    ]
-    strongest = F.array_max("mixture")
-    main_topic = F.when(strongest > 0, F.array_position("mixture", strongest)).otherwise(0)
+    topic_no = F.when(_has_direction(), F.col("prediction") + 1).otherwise(0)
     return (
         model.transform(with_words(projects))
-        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        .select(*projects.columns, main_topic.cast("int").alias("topic_no"))
-        .withColumn("topic_words", F.lit(["", *labels])[F.col("topic_no")])
+        .select(*projects.columns, topic_no.alias("topic_no"))
+        .withColumn("topic_words", F.lit(["", *describe(model)])[F.col("topic_no")])
     )
 
 
+def describe(model: PipelineModel) -> list[str]:
+    """Name each theme by the words that point most strongly towards its centre."""
+    counter, _, components, _, clusters = model.stages
+    vocabulary, loadings = counter.vocabulary, components.pc.toArray()
+    return [
+        ", ".join(vocabulary[word] for word in (-loadings @ centre).argsort()[:WORDS_PER_LABEL])
+        for centre in clusters.clusterCenters()
+    ]
+
+
 def evaluate(predictions: DataFrame) -> DataFrame:
     """Measure the share of projects that have their theme's most common sector.
 
@@ -93,3 +114,8 @@ def topics_by_fund(predictions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("project_rows"), total("budget").alias("total_budget"))
         .withColumn("budget_share", ratio("total_budget", fund_budget))
     )
+
+
+def _has_direction() -> Column:
+    """Tell whether a text has any word of the vocabulary."""
+    return F.exists(vector_to_array(F.col("features")), lambda weight: weight != 0)

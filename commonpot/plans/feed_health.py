@@ -50,11 +50,10 @@ def schema_drift(csv_downloads: DataFrame) -> DataFrame:
 
     Every file is also counted under the empty name, which gives the feed's total in the same scan.
     """
-    files = having(csv_feed.with_verdict(csv_downloads), "header").where(
-        F.col("verdict").isin(OK, "missing_column")
-    )
+    is_whole = F.col("verdict").isin(OK, "missing_column")
     names = (
-        files.withColumn("field_name", F.explode(F.array_union("header", F.lit([""]))))
+        csv_feed.with_verdict(csv_downloads)
+        .withColumn("field_name", F.explode(F.when(is_whole, F.array_union("header", F.lit([""])))))
         .groupBy("feed", "field_name")
         .agg(
             F.count("*").alias("files_with"),
@@ -85,7 +84,7 @@ def coercion_losses(xml_downloads: DataFrame) -> DataFrame:
     records = entries.where(F.col("reason").isNull()).withColumns(
         {
             f"{field.column}_lost": F.when(
-                coerce(F.col(field.column), field.data_type).isNull(), F.col(field.column)
+                coerce(field.column, field.data_type).isNull(), F.col(field.column)
             )
             for field in fields
         }

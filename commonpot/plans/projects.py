@@ -29,17 +29,39 @@ def project_listing(linked: DataFrame) -> DataFrame:
     return linked.select(FUND_NAME, *_ORGANIZATION, "project_title", "budget", "project_status")
 
 
-def top_organizations(linked: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """Find the organizations with the largest project budgets. Spellings are not merged."""
-    order = [F.desc("total_budget"), *_ORGANIZATION]
-    largest = (
+def organization_totals(linked: DataFrame) -> DataFrame:
+    """Total projects per organization name and type; those that lack either are left out."""
+    return (
         having(linked, *_ORGANIZATION)
         .groupBy(*_ORGANIZATION)
         .agg(*project_measures("total_budget"))
-        .orderBy(*order)
-        .limit(count)
+        .select(*_ORGANIZATION, "total_budget", "project_count")
+    )
+
+
+def top_organizations(linked: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """Find the organizations with the largest project budgets. Spellings are not merged."""
+    order = [F.desc("total_budget"), *_ORGANIZATION]
+    return numbered(organization_totals(linked).orderBy(*order).limit(count), *order)
+
+
+def top_organization_clusters(
+    linked: DataFrame, clusters: DataFrame, count: int = TOP_COUNT
+) -> DataFrame:
+    """Find the largest organizations once `networks.organization_clusters` has merged spellings."""
+    order = [F.desc("total_budget"), "cluster_name"]
+    merged = (
+        linked.groupBy("organization_name")
+        .agg(*project_measures())
+        .join(clusters, "organization_name")
+        .groupBy("cluster_name")
+        .agg(
+            F.count("*").alias("spellings"),
+            total("project_budget").alias("total_budget"),
+            count_total("project_count").alias("project_count"),
+        )
     )
-    return numbered(largest.select(*_ORGANIZATION, "total_budget", "project_count"), *order)
+    return numbered(merged.orderBy(*order).limit(count), *order)
 
 
 def top_organizations_per_fund_year(projects: DataFrame, count: int = TOP_COUNT) -> DataFrame:

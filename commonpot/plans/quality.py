@@ -1,10 +1,9 @@
 """Checks on the loaded tables: what the reports would drop, count twice or mismatch."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from commonpot.functions.money import count_total, outstanding, total
 from commonpot.functions.text import comparison_form, is_regional, slice_label, strip
@@ -12,6 +11,7 @@ from commonpot.operators.linking import FUND_ID, FUND_NAME, with_match_flag
 from commonpot.operators.names import with_base_country, with_country, with_map_name
 from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import donor_history, having
+from commonpot.operators.spatial import has_position
 from commonpot.operators.totals import reconcile, stack
 from commonpot.operators.versions import CODE
 from commonpot.settings import COUNTRY_FUNDS
@@ -37,20 +37,42 @@ def _profile_of(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def with_broken_rules(contributions: DataFrame) -> DataFrame:
+def checked_contributions(contributions: DataFrame) -> DataFrame:
     """Add `reasons`, the rules that each contribution breaks; it is empty for a clean one."""
-    repeated = having(contributions, CODE).groupBy(CODE).count().where(F.col("count") > 1)
-    keys = (CODE, "donor_name", "fiscal_year", FUND_ID, FUND_NAME)
     pledged, paid = F.col("pledge_amt"), F.col("paid_amt")
     rules = {
-        "missing_key": F.greatest(*(F.col(key).isNull() for key in keys)),
-        "repeated_code": F.col("_repeated"),
         "negative_amount": (pledged < 0) | (paid < 0),
         "overpaid": paid > pledged,
         "paid_before_pledge": F.col("paid_date") < F.col("pledge_date"),
     }
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    flagged = with_match_flag(contributions, repeated, [CODE], "_repeated")
+    keys = ("donor_name", "fiscal_year", FUND_ID, FUND_NAME)
+    return _with_reasons(contributions, CODE, keys, rules)
+
+
+def checked_projects(projects: DataFrame) -> DataFrame:
+    """Add `reasons`, the rules that each project breaks; it is empty for a clean one."""
+    has_coordinates = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    rules = {
+        "no_budget": F.coalesce(F.col("budget") <= 0, F.lit(True)),
+        "ends_before_start": F.col("end_date") < F.col("start_date"),
+        "impossible_position": has_coordinates & ~has_position(),
+    }
+    keys = ("organization_name", "organization_type", "allocation_year", FUND_ID, FUND_NAME)
+    return _with_reasons(projects, "chf_project_code", keys, rules)
+
+
+def _with_reasons(
+    records: DataFrame, code: str, keys: Sequence[str], rules: Mapping[str, Column]
+) -> DataFrame:
+    """Check for missing keys, a repeated code and then the rules. A null breaks no rule."""
+    repeated = having(records, code).groupBy(code).count().where(F.col("count") > 1)
+    broken = {
+        "missing_key": F.greatest(*(F.isnull(key) for key in (code, *keys))),
+        "repeated_code": F.col("_repeated"),
+        **rules,
+    }
+    reasons = F.concat_ws(",", *(F.when(condition, name) for name, condition in broken.items()))
+    flagged = with_match_flag(records, repeated, [code], "_repeated")
     return flagged.withColumn("reasons", reasons).drop("_repeated")
 
 
@@ -63,7 +85,7 @@ def repeated_project_codes(projects: DataFrame) -> DataFrame:
     code = "chf_project_code"
     versions = (
         having(projects, code)
-        .groupBy(code, "budget", _row_digest(projects))
+        .groupBy(code, "budget", *_row_digest(projects))
         .agg(F.count("*").alias("copies"), F.sum("budget").alias("summed"))
     )
     return (
@@ -79,16 +101,10 @@ def repeated_project_codes(projects: DataFrame) -> DataFrame:
     )
 
 
-def _row_digest(table: DataFrame) -> Column:
-    """Digest all values of a row, down to microseconds. Adding 0 makes -0.0 equal to 0.0."""
-    values = (
-        (F.col(field.name) + 0.0).alias(field.name)
-        if isinstance(field.dataType, DoubleType)
-        else F.col(field.name)
-        for field in table.schema
-    )
-    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+def _row_digest(table: DataFrame) -> list[Column]:
+    """Digest a whole row into 128 bits. The hash skips nulls, so their places are hashed too."""
+    values = [*table.columns, *(F.isnull(column) for column in table.columns)]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
 
 
 def donor_spellings(contributions: DataFrame) -> DataFrame:

@@ -100,6 +100,32 @@ def contributions_vs_budgets(
     )
 
 
+def transfer_balance(contributions: DataFrame) -> DataFrame:
+    """Split each fund's yearly income into donors' money and transfers, and deduct what it sent.
+
+    Adding up all payments counts transferred money twice. `retained` counts it once, in the fund
+    where it ended up.
+    """
+    source = F.col("source_fund_id")
+    arrival = F.when(source.isNull(), "from_donors").otherwise("transferred_in")
+    sides = F.array(
+        F.struct(F.col(FUND_ID), arrival.alias("kind")),
+        F.struct(source.alias(FUND_ID), F.lit("transferred_out").alias("kind")),
+    )
+    movements = contributions.select("fiscal_year", "paid_amt", F.inline(sides))
+    amounts = (
+        total(F.when(F.col("kind") == kind, F.col("paid_amt"))).alias(kind)
+        for kind in ("from_donors", "transferred_in", "transferred_out")
+    )
+    retained = F.col("from_donors") + F.col("transferred_in") - F.col("transferred_out")
+    return (
+        having(movements, FUND_ID, "fiscal_year")
+        .groupBy(FUND_ID, "fiscal_year")
+        .agg(*amounts)
+        .withColumn("retained", or_zero(retained))
+    )
+
+
 def trend_forecast(contributions: DataFrame, year: int) -> DataFrame:
     """Fit a least-squares line to each donor's earlier yearly payments and extend it to `year`.
 

@@ -30,6 +30,11 @@ def contributions_vs_budgets(
     return trends.contributions_vs_budgets(tables.contributions, tables.projects, scope.donor)
 
 
+def fund_transfer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund got from donors and from other funds each year, passed on, and kept."""
+    return trends.transfer_balance(Tables(spark, data_dir).contributions)
+
+
 def contribution_trend_forecast(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

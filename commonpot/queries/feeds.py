@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commonpot import schemas
-from commonpot.jobs import ingest
+from commonpot.jobs import ingest, validation
 from commonpot.plans import feed_health
 from commonpot.sources.csv_feed import REQUIRED_FIELDS
 from commonpot.sources.downloads import CONTRIBUTION, EXTRA_FIELDS, PROJECT
@@ -52,8 +52,8 @@ def download_validation(
 ) -> DataFrame:
     """A verdict for every downloaded file, so that a failed one never passes as a small feed."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    release = ingest.validate_downloads(tables.csv_downloads, tables.xml_downloads, folder)
-    return release.table(ingest.VERDICTS)
+    release = validation.validate_downloads(tables.csv_downloads, tables.xml_downloads, folder)
+    return release.table(validation.VERDICTS)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

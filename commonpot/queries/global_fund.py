@@ -40,6 +40,34 @@ def global_approval_summaries(
     return global_fund.approval_summaries(projects)
 
 
+def approved_by_country(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The global fund's approvals of the year per country, largest first."""
+    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "country")
+
+
+def approved_by_agency(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The global fund's approvals of the year per agency and short name, largest first."""
+    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "agency")
+
+
+def approved_by_sector(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The global fund's approvals of the year per sector, largest first."""
+    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "sector")
+
+
+def approved_by_window(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The global fund's approvals of the year per funding window, largest first."""
+    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "window")
+
+
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary of approvals against the grand total, with what it drops for lack of a key."""
     return global_fund.summary_reconciliation(Tables(spark, data_dir).global_projects)

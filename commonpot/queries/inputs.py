@@ -1,4 +1,6 @@
-"""Published inputs that several queries start from."""
+"""Inputs that several queries start from."""
+
+from pyspark.sql import DataFrame
 
 from commonpot.jobs import reports
 from commonpot.operators.instalments import flatten
@@ -9,12 +11,16 @@ from commonpot.sinks.releases import Release, publish_table
 from commonpot.sources.tables import Tables
 
 
-def published_summary(tables: Tables, folder: str, scope: Scope) -> Release:
-    """Publish the combined summary of the stored tables below `folder`, for later jobs to read."""
-    combined = summary.combined_summary(
+def summary_of(tables: Tables, scope: Scope) -> DataFrame:
+    """Build the combined summary straight from the stored tables."""
+    return summary.combined_summary(
         donor_rows(tables.contributions, scope),
         flatten(global_donor_rows(tables.global_contributions, scope)),
         tables.announcements,
         tables.aliases,
     )
-    return publish_table(combined, f"{folder}/combined_summary", reports.SUMMARY)
+
+
+def published_summary(tables: Tables, folder: str, scope: Scope) -> Release:
+    """Publish that summary below `folder`, for later jobs to read."""
+    return publish_table(summary_of(tables, scope), f"{folder}/combined_summary", reports.SUMMARY)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from commonpot.jobs import reports
 from commonpot.operators.linking import linked_projects
 from commonpot.plans import maps
-from commonpot.queries.inputs import published_summary
+from commonpot.queries.inputs import published_summary, summary_of
 from commonpot.settings import DEFAULT_SCOPE, Scope
 from commonpot.sources.tables import Tables
 from commonpot.storage import output_folder
@@ -30,6 +30,14 @@ def map_label_table(
     return release.table(reports.LABELS)
 
 
+def funded_boundaries(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The map's base layer: every country shape, with the donor's money where there is any."""
+    tables = Tables(spark, data_dir)
+    return maps.funded_boundaries(summary_of(tables, scope), tables.boundaries, tables.aliases)
+
+
 def unmapped_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funds that match no shape, with the money at stake and the most similar boundary name."""
     tables = Tables(spark, data_dir)

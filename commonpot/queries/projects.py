@@ -38,6 +38,25 @@ def top_organizations(
     return publish_table(chart, output_folder(spark, out_dir), CHART).table(CHART)
 
 
+def organization_summary(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Every organization with projects in the supported funds, linked by name, and its budget."""
+    tables = Tables(spark, data_dir)
+    linked = linked_projects(tables.projects, tables.contributions, scope, FUND_NAME)
+    return projects.organization_totals(linked)
+
+
+def top_organization_clusters(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The twenty largest organizations in the supported funds, with their spellings merged."""
+    tables = Tables(spark, data_dir)
+    linked = linked_projects(tables.projects, tables.contributions, scope)
+    clusters = networks.organization_clusters(tables.projects)
+    return projects.top_organization_clusters(linked, clusters)
+
+
 def top_organizations_per_fund_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest organizations of each fund in each year, with their budget shares."""
     return projects.top_organizations_per_fund_year(Tables(spark, data_dir).projects)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commonpot.jobs import maintenance
+from commonpot.jobs import validation
 from commonpot.plans import networks, quality
 from commonpot.settings import DEFAULT_SCOPE, Scope
 from commonpot.sinks.quarantine import QUARANTINE
@@ -22,7 +22,7 @@ def contribution_validation(
 ) -> DataFrame:
     """The contributions that the reports would drop, count twice or misstate, and why."""
     contributions = Tables(spark, data_dir).contributions
-    release = maintenance.validate_contributions(contributions, output_folder(spark, out_dir))
+    release = validation.validate_contributions(contributions, output_folder(spark, out_dir))
     return release.table(QUARANTINE).select(
         "contribution_code",
         "donor_name",
@@ -34,6 +34,15 @@ def contribution_validation(
     )
 
 
+def project_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The projects that the reports and maps would drop, count twice or misplace, and why."""
+    projects = Tables(spark, data_dir).projects
+    release = validation.validate_projects(projects, output_folder(spark, out_dir))
+    return release.table(QUARANTINE).select(
+        "chf_project_code", "allocation_year", "pooled_fund_id", "budget", "reasons"
+    )
+
+
 def repeated_project_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project codes that occur more than once, and the budget that their repeats add."""
     return quality.repeated_project_codes(Tables(spark, data_dir).projects)

@@ -1,0 +1,15 @@
+SELECT chf_project_code, allocation_year, pooled_fund_id, budget,
+    concat_ws(',',
+        CASE WHEN chf_project_code IS NULL OR organization_name IS NULL OR organization_type IS NULL
+            OR allocation_year IS NULL OR pooled_fund_id IS NULL OR pooled_fund_name IS NULL
+            THEN 'missing_key' END,
+        CASE WHEN count(chf_project_code) OVER (PARTITION BY chf_project_code) > 1
+            THEN 'repeated_code' END,
+        CASE WHEN budget IS NULL OR budget <= 0 THEN 'no_budget' END,
+        CASE WHEN end_date < start_date THEN 'ends_before_start' END,
+        CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+            AND (abs(latitude) > 90 OR abs(longitude) > 180 OR (latitude = 0 AND longitude = 0))
+            THEN 'impossible_position' END
+    ) AS reasons
+FROM fund_projects
+QUALIFY reasons <> ''

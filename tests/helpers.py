@@ -64,6 +64,20 @@ def stored(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def linked_by_id(folder: str) -> list[dict]:
+    """List the stored projects of 2026 in the funds that the default donor supported then."""
+    supported = {
+        row["pooled_fund_id"]
+        for row in stored(folder, "fund_contributions")
+        if row["fiscal_year"] == 2026 and (row["donor_name"] or "").strip() == "United States"
+    } - {None}
+    return [
+        project
+        for project in stored(folder, "fund_projects")
+        if project["allocation_year"] == 2026 and project["pooled_fund_id"] in supported
+    ]
+
+
 def grouped(records: Iterable[Mapping], *keys: str) -> dict[tuple, list]:
     """Group records in the order of their keys, leaving out those with a null key."""
     groups = defaultdict(list)

@@ -37,16 +37,18 @@ def test_loading_a_folder(spark, awkward, saved, out_dir, file_format, read):
 
 
 def test_from_files_to_maps(spark, awkward, saved, out_dir):
-    common = "--donor Elan --donor-label ELN --run-time 2026-10-05T14:30"
+    donor = "--donor Elan --donor-label ELN"
+    common = f"{donor} --run-time 2026-10-05T14:30"
     csv_feeds = f"--contributions {saved}/csv/contribution --projects {saved}/csv/project"
     xml_feeds = csv_feeds.replace("/csv/", "/xml/")
-    run(f"country-bundle {csv_feeds} --tables {awkward} --out {out_dir}/country {common}")
+    run(f"country-bundle {csv_feeds} --lookups {awkward} --out {out_dir}/country {common}")
     run(f"funding-bundle {csv_feeds} --out {out_dir}/funding {common}")
     run(f"global-bundle {xml_feeds} --out {out_dir}/global {common}")
     run(f"paid-ratios --funding-bundle {out_dir}/funding --out {out_dir}/ratios {common}")
+    run(f"charts --funding-bundle {out_dir}/funding --out {out_dir}/charts {donor}")
     run(
         f"summary --country-bundle {out_dir}/country --global-bundle {out_dir}/global "
-        f"--tables {awkward} --out {out_dir} {common}"
+        f"--lookups {awkward} --boundaries {awkward}/boundaries.parquet --out {out_dir} {common}"
     )
 
     ratios = current_release(spark, f"{out_dir}/ratios")
@@ -56,6 +58,43 @@ def test_from_files_to_maps(spark, awkward, saved, out_dir):
     assert {fund[1:] for fund in funds} < set(rows(summary, "fund", "paid"))
     assert ("October 05, 2026",) in rows(ratios.table(reports.NOTES), "item_value")
     assert not current_release(spark, f"{out_dir}/map").table(reports.LABELS).isEmpty()
+    charts, funding = (current_release(spark, f"{out_dir}/{job}") for job in ("charts", "funding"))
+    assert rows(charts.table("funds")) == rows(funding.table("Funding"))
+
+
+def test_the_crosswalk_needs_nothing_but_the_two_feeds(spark, tmp_path, out_dir):
+    # The countries are real; the contributions and projects are made up for this test.
+    feeds = {
+        "contributions": [
+            "ContributionCode,DonorName,FiscalYear,PooledFundId,PooledFundName,PledgeAmt,PaidAmt,"
+            "PledgeDate,PaidDate",
+            "C1,United States,2026,1,Burma,30,30",
+            'C2,United States,2026,2,"Congo, Democratic Republic of the",25,20',
+            "C3,United States,2026,3,Haiti (RhPF-LAC),10,10",
+        ],
+        "projects": [
+            "ChfProjectCode,AllocationYear,PooledFundId,PooledFundName,Budget,OrganizationName,"
+            "OrganizationType,ProjectTitle,ProjectStatus",
+            "P1,2026,1,Burma,7",
+            "P2,2026,3,Haiti,9",
+        ],
+    }
+    for feed, lines in feeds.items():
+        (tmp_path / f"{feed}.csv").write_text("\n".join(lines))
+    files = " ".join(f"--{feed} {tmp_path}/{feed}.csv" for feed in feeds)
+    run(f"country-bundle {files} --out {out_dir}/bundle")
+    run(f"crosswalk --country-bundle {out_dir}/bundle --out {out_dir}")
+
+    table = current_release(spark, out_dir).table(reports.CROSSWALK)
+    lines = rows(table, "row_no", "country", "in_first", "in_second", "project_count", "notes")
+    assert lines[:3] == [
+        (1, "Myanmar", "✓", "✓", 1, "The second announcement calls it Burma."),
+        (2, "DRC", "✓", "✓", 0, ""),
+        (3, "Haiti", "✓", "✓", 0, "Served by a regional fund."),
+    ]
+    assert lines[-1] == (22, "TOTAL", "17 countries", "21 countries", 1, "")
+    by_id = current_release(spark, f"{out_dir}/bundle").table("05_USG_Country_Crosswalk")
+    assert ("Haiti", 1) in rows(by_id, "country", "project_count")
 
 
 def test_queries_can_be_listed_run_and_shown(spark, awkward, out_dir, capsys):

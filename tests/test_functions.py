@@ -20,6 +20,10 @@ def applied(spark, function, values, data_type="string"):
     return dict(table.select("value", function(F.col("value"))).collect())
 
 
+def coerced(spark, texts, data_type):
+    return applied(spark, lambda _: coerce("value", data_type), texts)
+
+
 def random_texts(pieces, count, longest=6):
     draw = random.Random(3)
     return {"".join(draw.choices(pieces, k=draw.randint(0, longest))) for _ in range(count)}
@@ -65,15 +69,15 @@ def test_numbers_follow_the_grammar(spark, data_type):
     texts |= {"999999999999999999.994", "999999999999999999.995", "1." + "0" * 50 + "1", "0e50"}
     texts |= {"1." + "0" * 60, "0" * 60 + "7", "1" + "0" * 50 + "e-49", "7\n", "\x017"}
     texts |= {"NaN", "Infinity", "5d", "0x10", "1_0", "٣", "$5", None}
-    found = applied(spark, lambda value: coerce(value, data_type), texts)
+    found = coerced(spark, texts, data_type)
     assert found == {value: read_value(value, data_type) for value in texts}
 
 
 def test_absurd_exponents_do_not_stall(spark):
     texts = ["1e-999999999", "1e999999999", "1e-99999999999999999999"]
-    amounts = applied(spark, lambda value: coerce(value, schemas.MONEY), texts)
+    amounts = coerced(spark, texts, schemas.MONEY)
     assert [amounts[value] for value in texts] == [0, None, 0]
-    assert set(applied(spark, lambda value: coerce(value, "int"), texts).values()) == {None}
+    assert set(coerced(spark, texts, "int").values()) == {None}
 
 
 def test_times_follow_the_grammar(spark):
@@ -89,13 +93,13 @@ def test_times_follow_the_grammar(spark):
         "2026", "2026-3-8", "2026-02-30", "0000-01-01", "3/9/2026", "2026-03-08Z", "2026-03-08T",
         "2026-03-08T02:30", "2026-03-08T24:00:00", "2026-03-08T02:30:60", "now", "", None,
     ]
-    found = applied(spark, lambda value: coerce(value, schemas.TIME), [*readable, *unreadable])
+    found = coerced(spark, [*readable, *unreadable], schemas.TIME)
     assert found == readable | dict.fromkeys(unreadable)
 
 
-def test_an_unknown_type_is_refused(spark):
+def test_an_unknown_type_is_refused():
     with pytest.raises(ValueError, match="boolean"):
-        coerce(F.lit("true"), "boolean")
+        coerce("value", "boolean")
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from commonpot.jobs import maintenance
+from commonpot.jobs import maintenance, validation
 from commonpot.jobs.refresh import STAGES, Refresh
 from commonpot.settings import DEFAULT_SCOPE
 from commonpot.sinks.quarantine import QUARANTINE
@@ -60,8 +60,8 @@ def test_a_reload_touches_only_its_year_and_may_repeat(tables, out_dir):
 
 
 def test_clean_and_flagged_contributions_are_the_whole_input(tables, out_dir):
-    release = maintenance.validate_contributions(tables.contributions, out_dir)
-    clean, flagged = release.table(maintenance.CLEAN), release.table(QUARANTINE)
+    release = validation.validate_contributions(tables.contributions, out_dir)
+    clean, flagged = release.table(validation.CLEAN), release.table(QUARANTINE)
     assert not clean.isEmpty()
     assert rows(clean.union(flagged.drop("reasons"))) == rows(tables.contributions)
 

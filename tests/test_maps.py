@@ -11,7 +11,7 @@ from commonpot.operators.spelling import nearest_names
 from commonpot.queries import maps
 from commonpot.sources.shapes import polygons
 from tests.awkward_tables import box, polygon_wkb
-from tests.helpers import assert_same_rows, frame, grouped, rows, stored, summed
+from tests.helpers import assert_same_rows, frame, grouped, linked_by_id, rows, stored, summed
 from tests.plain_names import bare, dictionary, edit_distance
 
 
@@ -26,16 +26,9 @@ def test_projects_fall_into_the_shapes_around_them(spark, data_dir):
         (name, [np.array([complex(*corner) for corner in ring]) for ring in rings])
         for name, rings in polygons(boundaries).collect()
     ]
-    supported = {
-        row["pooled_fund_id"]
-        for row in stored(data_dir, "fund_contributions")
-        if row["fiscal_year"] == 2026 and (row["donor_name"] or "").strip() == "United States"
-    } - {None}
     placed = defaultdict(list)
-    for project in stored(data_dir, "fund_projects"):
+    for project in linked_by_id(data_dir):
         x, y = project["longitude"], project["latitude"]
-        if project["allocation_year"] != 2026 or project["pooled_fund_id"] not in supported:
-            continue
         if None in (x, y) or not (abs(x) <= 180 and abs(y) <= 90) or x == y == 0:
             placed["no_position", ""].append(project)
             continue

@@ -126,7 +126,9 @@ def test_themes_resemble_sectors_and_share_out_each_fund(spark, sample, out_dir)
     assert evaluation(spark, out_dir).sector_purity > 0.45
     for _, share in rows(result.groupBy("pooled_fund_id").sum("budget_share")):
         assert share == pytest.approx(1)
-    assert load_model(current_release(spark, out_dir)).stages[1].getK() == topics.TOPIC_COUNT
+    labels = topics.describe(load_model(current_release(spark, out_dir)))
+    assert len(labels) == topics.TOPIC_COUNT
+    assert set(rows(result, "topic_no", "topic_words")) - {(0, "")} == set(enumerate(labels, 1))
 
 
 def test_every_awkward_row_gets_a_sound_prediction(spark, awkward):

@@ -2,12 +2,13 @@
 
 import random
 from collections import defaultdict
+from functools import cache
 from itertools import combinations, pairwise
 from os.path import commonprefix
 
 from commonpot.operators.graphs import fewest_hops, with_component
 from commonpot.queries import donors, projects, quality
-from tests.helpers import assert_same_rows, grouped, stored, summed
+from tests.helpers import assert_same_rows, grouped, linked_by_id, stored, summed
 
 
 def connected_groups(nodes, links):
@@ -25,12 +26,13 @@ def alike(one, other):
     return one == other or (one_edit and min(len(one), len(other)) >= 8)
 
 
-def test_organization_clusters_miss_no_link(spark, data_dir):
+@cache
+def all_clusters(data_dir):
     groups = grouped(stored(data_dir, "fund_projects"), "organization_name")
     uses = {name: held for (name,), held in groups.items()}
     form = {name: " ".join(name.lower().split()) for name in uses}
     links = (pair for pair in combinations(uses, 2) if alike(form[pair[0]], form[pair[1]]))
-    expected = (
+    return [
         (
             name,
             min(cluster, key=lambda member: (-len(uses[member]), member)),
@@ -39,8 +41,31 @@ def test_organization_clusters_miss_no_link(spark, data_dir):
             sum(summed(uses[member], "budget") for member in cluster),
         )
         for name, cluster in connected_groups(uses, links).items()
+    ]
+
+
+def test_organization_clusters_miss_no_link(spark, data_dir):
+    assert_same_rows(projects.organization_name_clusters(spark, data_dir), all_clusters(data_dir))
+
+
+def test_the_ranking_of_clusters_adds_up_their_spellings(spark, data_dir):
+    usual_name = {name: usual for name, usual, *_ in all_clusters(data_dir)}
+    linked = (
+        project | {"cluster": usual_name.get(project["organization_name"])}
+        for project in linked_by_id(data_dir)
     )
-    assert_same_rows(projects.organization_name_clusters(spark, data_dir), expected)
+    totals = [
+        (
+            cluster,
+            len(grouped(held, "organization_name")),
+            summed(held, "budget"),
+            sum(project["chf_project_code"] is not None for project in held),
+        )
+        for (cluster,), held in grouped(linked, "cluster").items()
+    ]
+    largest = sorted(totals, key=lambda row: (-row[2], row[0]))[:20]
+    expected = ((*row, place) for place, row in enumerate(largest, start=1))
+    assert_same_rows(projects.top_organization_clusters(spark, data_dir), expected)
 
 
 def test_fund_ids_are_grouped_by_shared_names(spark, data_dir):

@@ -84,7 +84,7 @@ def test_upserts_keep_the_latest_row_and_are_folded(spark, out_dir):
 
 def test_csv_reads_back_without_loss_in_spark_and_outside(spark, out_dir):
     # Random mixes of everything that is special to some CSV dialect.
-    pieces = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "NA", "é", "𝔘", "\ufeff", "\0", "'"]
+    pieces = [*"\"',\n\r\\ \t#é𝔘\ufeff\0", "\r\n", "NA"]
     draw = random.Random(5)
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(3000)]
     moment, day = datetime(2026, 3, 8, 2, 30, 0, 1), date(2026, 1, 2)
