@@ -1,13 +1,13 @@
 """Chains of links of any length: connected groups and fewest hops.
 
 Both loops need a number of passes that is logarithmic in the longest chain, run until nothing is
-left to find, and checkpoint each pass.
+left to find, and store each pass in the shared folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.operators.scaling import broadcast_if_small, checkpoint, lookup
+from commonpot.operators.scaling import lookup, scratch_table
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, column: str) -> DataFrame:
@@ -18,14 +18,14 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, column: str) -
     MapReduce and Beyond", 2014). No step gathers the neighbours of a node.
     """
     one, other = links.columns
-    edges = checkpoint(
+    edges = scratch_table(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
-    centres = broadcast_if_small(edges).toDF(node, column)
+        edges = scratch_table(_small_star(_large_star(edges)))
+    centres = edges.toDF(node, column)
     return nodes.join(centres, node, "left").withColumn(column, F.coalesce(column, node))
 
 
@@ -65,7 +65,7 @@ def fewest_hops(edges: DataFrame, graph: str) -> DataFrame:
     Once all paths up to some length are known, every path up to twice that length starts with one
     of exactly that length, so only those are extended.
     """
-    paths = checkpoint(
+    paths = scratch_table(
         edges.where(F.col("origin") != F.col("target"))
         .select(graph, "origin", "target", F.lit(1).alias("hops"))
         .distinct()
@@ -78,7 +78,7 @@ def fewest_hops(edges: DataFrame, graph: str) -> DataFrame:
             .where(F.col("origin") != F.col("target"))
             .select(graph, "origin", "target", (F.col("hops") + known).alias("hops"))
         )
-        paths = checkpoint(
+        paths = scratch_table(
             paths.unionByName(extended)
             .groupBy(graph, "origin", "target")
             .agg(F.min("hops").alias("hops"))

@@ -1,13 +1,19 @@
 """Decisions that depend on the size of the data: cutting lineage, broadcasting, spreading."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from commonpot.storage import shared_folder
+from commonpot.storage import output_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.commonpot.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
+# The bytes that a row costs in a broadcast hash table, apart from its values.
+_ROW_OVERHEAD = 32
+
+BLOCK_SIZE = 10_000
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, safe from lost executors."""
@@ -15,16 +21,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, for state that a loop builds on again and again.
+
+    A checkpoint inherits the size that Spark estimated for its plan. Joins multiply such estimates,
+    so after a dozen passes they have millions of digits and planning stalls.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure stored rows and mark them for broadcast only if they are within the limit.
 
     Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
     """
     limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    row_bytes = sum((_bytes_of(field) for field in stored.schema), F.lit(_ROW_OVERHEAD))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= int(limit) else stored
 
 
+def _bytes_of(field: StructField) -> Column:
+    """Size a value as Spark holds it: an eight-byte slot, plus any content of variable length."""
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return 8 + F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name))
+    return F.lit(8)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare a derived table for joining to a large, possibly skewed one.
 
@@ -35,6 +62,22 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def with_each_block(
+    rows: DataFrame, listing: DataFrame, column: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Show every row a whole hand-kept list, for matches that no equi-join can express.
+
+    The list is counted and packed into arrays of about `block_size` entries, usually just one. Each
+    row comes back once per array, so memory stays bounded however long the list is. Without
+    entries, `column` is null.
+    """
+    block_count = listing.count() // block_size + 1
+    block = F.pmod(F.hash(*listing.columns), F.lit(block_count)).alias("_block")
+    blocks = listing.groupBy(block).agg(F.collect_list(F.struct(*listing.columns)).alias(column))
+    repeated = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+    return repeated.join(blocks, "_block", "left").drop("_block")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of costly per-row work.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonpot.operators.linking import distinct_keys
-
-CANDIDATES_PER_BLOCK = 10_000
+from commonpot.operators.scaling import BLOCK_SIZE, with_each_block
+from commonpot.operators.selection import having
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
@@ -37,32 +37,23 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
 
 
 def nearest_names(
-    names: DataFrame, candidates: DataFrame, block_size: int = CANDIDATES_PER_BLOCK
+    names: DataFrame, candidates: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Find for each name the candidate with the smallest `edit_distance`, the smallest on a tie.
 
-    Both tables have one column, and the result keeps their names. The candidates, a gazetteer or
-    the like, are counted and packed into blocks of about `block_size`; a name yields one row per
-    block, so memory stays bounded and no candidate is skipped. Without candidates there are no
-    rows.
+    Both tables have one column, and the result keeps their names. The candidates are a gazetteer or
+    the like; if there are none, the results are null.
     """
     (name,), (candidate,) = names.columns, candidates.columns
-    block_count = candidates.count() // block_size + 1
-    blocks = (
-        distinct_keys(candidates, candidate)
-        .groupBy(F.pmod(F.hash(candidate), F.lit(block_count)).alias("block"))
-        .agg(F.collect_list(candidate).alias("members"))
-    )
     scored = F.transform(
-        "members",
+        f"block.{candidate}",
         lambda member: F.struct(
             F.levenshtein(name, member).alias("edit_distance"), member.alias(candidate)
         ),
     )
+    listing = having(candidates, candidate)
     return (
-        distinct_keys(names, name)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-        .join(blocks, "block")
+        with_each_block(distinct_keys(names, name), listing, "block", block_size)
         .groupBy(name)
         .agg(F.min(F.array_min(scored)).alias("best"))
         .select(name, f"best.{candidate}", "best.edit_distance")

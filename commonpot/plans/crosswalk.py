@@ -21,7 +21,7 @@ from commonpot.operators.announcements import FIRST, SECOND, announced_countries
 from commonpot.operators.layout import numbered, with_total_row
 from commonpot.operators.linking import FUND_ID, FUND_NAME, distinct_keys
 from commonpot.operators.names import with_country
-from commonpot.operators.scaling import checkpoint, lookup
+from commonpot.operators.scaling import checkpoint, lookup, with_each_block
 from commonpot.operators.selection import donor_rows, having, projects_of_year, with_donor
 from commonpot.operators.totals import funding_measures, project_measures, stack
 from commonpot.settings import Scope
@@ -94,10 +94,9 @@ def crosswalk_display(annotated: DataFrame) -> DataFrame:
 
 
 def with_notes(countries: DataFrame, note_rules: DataFrame) -> DataFrame:
-    """Add `notes`: the note of the last matching rule, or empty text.
+    """Add to each country `notes`: the note of the last matching rule, or empty text.
 
-    A rule matches a `country` that equals its text, or `fund_names` that contain it. Rules are
-    written by hand, so they travel as one list.
+    A rule matches a `country` that equals its text, or `fund_names` that contain it.
     """
 
     def matches(rule: Column) -> Column:
@@ -105,12 +104,12 @@ def with_notes(countries: DataFrame, note_rules: DataFrame) -> DataFrame:
             (rule.match_on == "fund_names") & F.col("fund_names").contains(rule.match_text)
         )
 
-    rules = note_rules.agg(F.collect_list(F.struct("rule_id", "match_on", "match_text", "note")))
-    last_match = F.array_max(F.filter("_rules", matches))
+    rules = note_rules.select("rule_id", "match_on", "match_text", "note")
+    last_match = F.max(F.array_max(F.filter("rules", matches)))
     return (
-        countries.withColumn("_rules", rules.scalar())
-        .withColumn("notes", F.coalesce(last_match.note, F.lit("")))
-        .drop("_rules")
+        with_each_block(countries, rules, "rules")
+        .groupBy(*countries.columns)
+        .agg(F.coalesce(last_match.note, F.lit("")).alias("notes"))
     )
 
 

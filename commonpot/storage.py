@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, requested: str | None) -> str:
+def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     """Return the requested folder or, if there is none, an unused one in the shared area."""
     return requested or f"{shared_folder(spark)}/commonpot-{uuid4().hex}"
 

@@ -103,4 +103,4 @@ def test_nearest_name_is_found_across_blocks(spark):
     gazetteer = spark.createDataFrame(candidates, "nearest string")
     found = nearest_names(names, gazetteer, block_size=2)
     assert rows(found) == [("Zhemé", "Zheme", 1), ("land", "band", 1)]
-    assert nearest_names(names, gazetteer.limit(0)).isEmpty()
+    assert rows(nearest_names(names, gazetteer.limit(0)).drop("name")) == [(None, None)] * 2

@@ -102,8 +102,8 @@ def test_support_follows_the_transfers_of_its_year(spark, data_dir):
 
 
 def test_components_span_long_chains_and_hubs(spark):
-    nodes = random.Random(1).sample(range(-500, 500), 700)
-    chain, (hub, *spokes), loner = nodes[:400], nodes[400:699], nodes[699]
+    nodes = random.Random(1).sample(range(-5000, 5000), 7000)
+    chain, (hub, *spokes), loner = nodes[:4000], nodes[4000:-1], nodes[-1]
     links = [*pairwise(chain), *((hub, spoke) for spoke in spokes), (loner, loner)]
     result = with_component(
         spark.createDataFrame([(node,) for node in nodes], "node bigint"),
@@ -111,8 +111,8 @@ def test_components_span_long_chains_and_hubs(spark):
         spark.createDataFrame(links * 2, "one bigint, other bigint"),
         "component",
     )
-    groups = connected_groups(nodes, links)
-    assert_same_rows(result, ((node, min(group)) for node, group in groups.items()))
+    groups = {min(group): group for group in (chain, [hub, *spokes], [loner])}
+    assert_same_rows(result, ((node, first) for first, group in groups.items() for node in group))
 
 
 def test_hops_go_all_the_way_around_a_cycle(spark):

@@ -57,10 +57,10 @@ def test_csv_stays_in_the_jvm_and_xml_is_parsed_once(spark, sample, plan_of):
 
 
 def test_only_a_measured_small_side_is_broadcast(spark, configure, plan_of):
-    configure({BROADCAST_LIMIT_SETTING: "1000"})
+    configure(NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: "1000"})
     facts = spark.range(10**9)
-    assert "Broadcast" in plan_of(facts.join(lookup(spark.range(10).distinct()), "id", "left"))
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wide = spark.range(10).withColumn("text", F.lit("x" * 200))
+    assert "Broadcast" not in plan_of(facts.join(lookup(wide), "id", "left"))
     assert "Broadcast" in plan_of(facts.join(lookup(spark.range(10)), "id", "left"))
     assert "Broadcast" not in plan_of(facts.join(lookup(spark.range(1000)), "id", "left"))
 
@@ -102,8 +102,8 @@ def test_a_scan_with_enough_partitions_is_not_spread(spark, plan_of):
 
 
 def test_scratch_output_goes_to_the_shared_folder(spark):
-    assert output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert output_folder(spark, None) != output_folder(spark, None)
+    assert output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert output_folder(spark) != output_folder(spark)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
