@@ -100,15 +100,20 @@ def projects_per_fund(projects: DataFrame, contributions: DataFrame, scope: Scop
     """Count the year's projects in each supported fund, also in those that have none."""
     approved = (
         projects_of_year(projects, scope.year)
+        .groupBy(FUND_ID, FUND_NAME)
+        .agg(*project_measures(), F.count("budget").alias("budgeted"))
+    )
+    return (
+        supported_funds(contributions, scope)
+        .join(approved, FUND_ID, "left")
         .groupBy(FUND_ID)
         .agg(
             F.min(FUND_NAME).alias("fund_name"),
-            *project_measures("total_budget"),
-            ratio(F.sum("budget"), F.count("budget")).alias("average_budget"),
+            count_total("project_count").alias("project_count"),
+            total("project_budget").alias("total_budget"),
+            ratio(F.sum("project_budget"), F.sum("budgeted")).alias("average_budget"),
         )
     )
-    funds = supported_funds(contributions, scope).join(approved, FUND_ID, "left")
-    return funds.fillna(0, ["project_count", "total_budget"])
 
 
 def headline_totals(

@@ -1,8 +1,8 @@
 """Linking a stream of projects to a stream of contributions, whichever reports first.
 
 A stream-stream join would hold every project in state for good, the largest fund's in one task.
-Here only the projects still without support are kept, in a table, and each is released by the one
-batch that first sees the donor's money for its fund and year.
+Here only the projects that come before their support are set aside, in a table, and each is picked
+up by the one batch that first sees the donor's money for its fund and year.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from commonpot.sinks.releases import Draft
 from commonpot.streaming.runner import StreamJob
 
 MATCHED = "matched_projects"
-WAITING = "waiting_projects"
+EARLY = "early_projects"
 SUPPORT = "supported_funds"
 
 _LINK = ("allocation_year", FUND_ID)
@@ -41,11 +41,11 @@ def _link_batch(draft: Draft, batch: DataFrame) -> None:
     new_funds = draft.append(SUPPORT, funds)
 
     candidates = batch.where(F.col("is_project")).select(*_PROJECT_COLUMNS)
-    if WAITING in draft.tables and not new_funds.isEmpty():
-        released = matching(draft.table(WAITING), broadcast_if_small(new_funds))
+    if EARLY in draft.tables and not new_funds.isEmpty():
+        released = matching(draft.table(EARLY), broadcast_if_small(new_funds))
         candidates = stack(candidates, released)
     draft.append_routed(
         with_match_flag(candidates, draft.table(SUPPORT), _LINK, "supported"),
-        F.when(F.col("supported"), MATCHED).otherwise(WAITING),
-        {MATCHED: _PROJECT_COLUMNS, WAITING: _PROJECT_COLUMNS},
+        F.when(F.col("supported"), MATCHED).otherwise(EARLY),
+        {MATCHED: _PROJECT_COLUMNS, EARLY: _PROJECT_COLUMNS},
     )

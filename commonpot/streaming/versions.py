@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.jobs import maintenance
-from commonpot.operators.linking import distinct_keys, matching
+from commonpot.operators.linking import matching
 from commonpot.operators.scaling import lookup
 from commonpot.operators.totals import stack
-from commonpot.operators.versions import CODE, usable_updates
+from commonpot.operators.versions import CODE, VERSION_ORDER, last_per_key, usable_updates
 from commonpot.plans import changes
 from commonpot.sinks.releases import Draft, Release, find_release
 from commonpot.streaming.runner import StreamJob
@@ -27,8 +27,8 @@ def pledge_fulfilment(updates: DataFrame, folder: str) -> StreamJob:
     """Keep the `events` with which pledges were settled and reopened.
 
     A code's versions are kept in a table, not in Spark's state, where a busy code would be one
-    ever-growing value. Each batch works out the events of the codes that it touches again, and
-    stores the difference: new events, and as `cancelled` those that a late version undid.
+    ever-growing value. Each batch stores the difference that it makes: new events, and as
+    `cancelled` those that a late version undid.
     """
     versions = usable_updates(updates).select(*changes.SETTLEMENT_COLUMNS)
     return StreamJob(versions, _revise_events, folder)
@@ -40,16 +40,31 @@ def standing_events(release: Release) -> DataFrame:
 
 
 def _revise_events(draft: Draft, batch: DataFrame) -> None:
-    touched = lookup(distinct_keys(draft.append(VERSIONS, batch), CODE))
-    events = changes.settlement_events(matching(draft.table(VERSIONS), touched))
-    revisions = events.withColumn("cancelled", F.lit(False))
+    arrived = draft.append(VERSIONS, batch)
     if EVENTS in draft.tables:
-        earlier = matching(standing_events(draft), touched).withColumn("cancelled", F.lit(True))
-        revisions = (
-            stack(revisions, earlier)
-            .groupBy(*events.columns)
-            .agg(F.bool_and("cancelled").alias("cancelled"), F.count("*").alias("sides"))
-            .where(F.col("sides") == 1)
-            .drop("sides")
-        )
+        revisions = _revisions(arrived, draft.table(VERSIONS), standing_events(draft))
+    else:
+        revisions = changes.settlement_events(arrived).withColumn("cancelled", F.lit(False))
     draft.upsert(EVENTS, revisions, [CODE, "update_id"])
+
+
+def _revisions(arrived: DataFrame, versions: DataFrame, standing: DataFrame) -> DataFrame:
+    """Work out each touched code's events from its earliest new version on, and keep the changes.
+
+    Of the versions before that point only the last matters, so the others never reach a shuffle.
+    """
+    order = F.struct(*VERSION_ORDER)
+    touched = lookup(arrived.groupBy(CODE).agg(F.min(order).alias("since")))
+    affected = order >= F.col("since")
+    slotted = versions.join(touched, CODE).withColumn("slot", F.when(affected, F.col("update_id")))
+    events = changes.settlement_events(last_per_key(slotted, [CODE, "slot"], VERSION_ORDER))
+    earlier = matching(standing, touched.select(CODE))
+    return (
+        stack(events.withColumn("is_old", F.lit(False)), earlier.withColumn("is_old", F.lit(True)))
+        .join(touched, CODE)
+        .where(affected)
+        .groupBy(*events.columns)
+        .agg(F.bool_and("is_old").alias("cancelled"), F.count("*").alias("sides"))
+        .where(F.col("sides") == 1)
+        .drop("sides")
+    )

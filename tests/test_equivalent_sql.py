@@ -1,6 +1,7 @@
 """Each query that SQL can state returns what its SQL does in DuckDB."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -12,18 +13,32 @@ from tests.helpers import assert_same_rows
 SQL = equivalent_sql()
 
 
-def run_sql(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def compare(spark, name: str, data_dir: str) -> None:
     with duckdb.connect() as database:
         for table in schemas.BY_TABLE:
             path = f"{data_dir}/{table}.parquet"
             database.read_parquet(f"{path}/*" if os.path.isdir(path) else path).create_view(table)
-        result = database.sql(SQL[name])
-        return result.columns, result.fetchall()
-
-
+        expected = database.sql(SQL[name])
+        result = catalog()[name](spark, data_dir)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected cases a few at a time; on such small tables each keeps one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    columns, expected = run_sql(name, data_dir)
-    result = catalog()[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_query_agrees_with_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
