@@ -8,22 +8,17 @@ from commonpot.operators.scaling import lookup
 from commonpot.operators.selection import having
 from commonpot.operators.totals import stack
 from commonpot.sources import csv_feed, xml_feed
-from commonpot.sources.downloads import CONTRIBUTION, OK, PROJECT, of_feed
+from commonpot.sources.downloads import CONTRIBUTION, OK, of_feed
 
 VERDICT_COLUMNS = ["file_format", "file_id", "verdict", "record_count", "overlong_count"]
 
 
 def inspect_downloads(csv_downloads: DataFrame, xml_downloads: DataFrame) -> DataFrame:
     """Give every file its verdict and counts; a good one a `digest`, a bad one keeps its `body`."""
-    is_project = F.col("feed").eqNullSafe(PROJECT)
-    xml_files = stack(
-        xml_feed.inspect(xml_downloads.where(is_project), xml_feed.PROJECTS),
-        xml_feed.inspect(xml_downloads.where(~is_project), xml_feed.CONTRIBUTIONS),
-    )
     files = stack(
         csv_feed.inspect(csv_downloads).withColumn("file_format", F.lit("csv")),
-        xml_files.withColumns({"file_format": F.lit("xml"), "overlong_count": F.lit(0)}),
-    )
+        xml_feed.inspect(xml_downloads).withColumn("file_format", F.lit("xml")),
+    ).fillna(0, ["overlong_count"])
     good = F.col("verdict") == OK
     return files.withColumns(
         {"digest": F.when(good, F.sha2("body", 256)), "body": F.when(~good, F.col("body"))}
