@@ -59,28 +59,30 @@ def apply_updates(store: Draft, updates: DataFrame) -> None:
     """Merge updates into the next release of a store, setting aside those that cannot be placed."""
     store.append(QUARANTINE, having(updates.withColumn("reason", update_defect()), "reason"))
 
-    offered = checkpoint(winning_updates(updates))
-    codes = broadcast_if_small(offered.select(CODE))
-    standing = checkpoint(matching(store.table(WINNERS), codes))
-    to_beat = standing.select(CODE, F.struct(*VERSION_ORDER).alias("to_beat"))
-    accepted = checkpoint(
-        offered.join(to_beat, CODE, "left").where(
-            F.col("to_beat").isNull() | (F.struct(*VERSION_ORDER) > F.col("to_beat"))
-        )
-    )
+    accepted = checkpoint(_new_winners(store.table(WINNERS), updates))
     # A code's snapshot rows leave with its first winner, and each later winner replaces the last.
-    first_wins = broadcast_if_small(accepted.where(F.col("to_beat").isNull()).select(CODE))
+    first_wins = broadcast_if_small(accepted.where(F.isnull("replaced")).select(CODE))
     live = ~F.col("withdrawn")
     movements = stack(
         store.table(FUND_TOTALS),
         _signed(accepted.where(live), 1),
-        _signed(matching(standing, accepted.select(CODE)).where(live), -1),
+        _signed(accepted.select("replaced.*").where(live), -1),
         _signed(matching(store.table(SNAPSHOT), first_wins), -1),
     )
     store.write(FUND_TOTALS, _fund_totals(movements))
     store.upsert(WINNERS, accepted.select(*UPDATES), [CODE])
 
 
+def _new_winners(winners: DataFrame, updates: DataFrame) -> DataFrame:
+    """Keep each code's latest update if it beats the stored winner, added as `replaced`."""
+    offered = checkpoint(winning_updates(updates))
+    standing = matching(winners, broadcast_if_small(offered.select(CODE))).select(
+        CODE, F.struct(*VERSION_ORDER).alias("to_beat"), F.struct(*UPDATES).alias("replaced")
+    )
+    is_later = F.isnull("to_beat") | (F.struct(*VERSION_ORDER) > F.col("to_beat"))
+    return offered.join(standing, CODE, "left").where(is_later)
+
+
 def _signed(contributions: DataFrame, sign: int) -> DataFrame:
     """Express contributions as what they add to (+1) or take from (-1) their fund's totals."""
     return having(contributions, FUND_ID, "fiscal_year").select(

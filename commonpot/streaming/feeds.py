@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.functions.money import count_total, total
+from commonpot.functions.money import total
 from commonpot.functions.text import strip
-from commonpot.operators.linking import matching
-from commonpot.operators.scaling import broadcast_if_small, checkpoint
 from commonpot.operators.selection import having
-from commonpot.operators.totals import stack
 from commonpot.sinks.quarantine import append_entries
 from commonpot.sinks.releases import Draft
 from commonpot.sources import xml_feed
 from commonpot.sources.downloads import CONTRIBUTION, of_feed_or_unknown
 from commonpot.streaming.runner import StreamJob
+from commonpot.streaming.totals import accumulate
 
 RECORDS = "records"
 DONOR_TOTALS = "donor_totals"
@@ -44,19 +42,5 @@ def _load_files(draft: Draft, files: DataFrame) -> None:
             *(total(amount).alias(name) for name, amount in _AMOUNTS.items()),
         )
     )
-    if DONOR_TOTALS in draft.tables:
-        totals = _added_to(draft.table(DONOR_TOTALS), checkpoint(totals))
-    draft.upsert(DONOR_TOTALS, totals, _KEYS)
-
-
-def _added_to(stored: DataFrame, increments: DataFrame) -> DataFrame:
-    """Raise the touched totals. A file is in one batch only, so even the file counts add up."""
-    touched = matching(stored, broadcast_if_small(increments.select(*_KEYS)))
-    return (
-        stack(touched, increments)
-        .groupBy(*_KEYS)
-        .agg(
-            *(count_total(count).alias(count) for count in ("records", "file_count")),
-            *(total(amount).alias(amount) for amount in _AMOUNTS),
-        )
-    )
+    combine = {"records": F.sum, "file_count": F.sum} | dict.fromkeys(_AMOUNTS, total)
+    accumulate(draft, DONOR_TOTALS, totals, _KEYS, combine)

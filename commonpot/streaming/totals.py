@@ -1,14 +1,15 @@
-"""Running totals. Spark's state holds them; each batch stores only the rows that it changed."""
+"""Running totals, of which each batch stores only the rows that it changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.operators.linking import FUND_ID, FUND_NAME
+from commonpot.operators.linking import FUND_ID, FUND_NAME, matching
+from commonpot.operators.scaling import broadcast_if_small, checkpoint
 from commonpot.operators.selection import having, with_donor
-from commonpot.operators.totals import funding_measures
+from commonpot.operators.totals import funding_measures, stack
 from commonpot.sinks.releases import Draft
 from commonpot.streaming.runner import StreamJob
 
@@ -25,17 +26,57 @@ def donor_fund_totals(contributions: DataFrame, folder: str) -> StreamJob:
         .groupBy(*keys)
         .agg(*funding_measures(), F.max("paid_date").alias("last_paid_date"))
     )
-    return _keep_current(totals, keys, folder)
+
+    def store(draft: Draft, changed: DataFrame) -> None:
+        draft.upsert(TOTALS, changed, keys)
+
+    return StreamJob(totals, store, folder, output_mode="update")
 
 
 def daily_update_activity(updates: DataFrame, folder: str) -> StreamJob:
     """Keep `totals` of the updates per day of change and fund; a redelivery counts once."""
+    placed = having(updates, "changed_at", FUND_ID).select(
+        "update_id", "changed_at", "received_at", "withdrawn", FUND_ID
+    )
+    return StreamJob(_first_deliveries(placed), _count_updates, folder, output_mode="update")
+
+
+def accumulate(
+    draft: Draft,
+    name: str,
+    increments: DataFrame,
+    keys: Sequence[str],
+    combine: Mapping[str, Callable[[str], Column]],
+) -> None:
+    """Merge one batch's totals into a table, with one aggregate per measure to `combine` them."""
+    if name in draft.tables:
+        increments = checkpoint(increments)
+        touched = matching(draft.table(name), broadcast_if_small(increments.select(*keys)))
+        merged = (aggregate(measure).alias(measure) for measure, aggregate in combine.items())
+        increments = stack(touched, increments).groupBy(*keys).agg(*merged)
+    draft.upsert(name, increments, keys)
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through once, in the first batch that has it.
+
+    `dropDuplicates` would send every copy of a row to one task, while an aggregate merges them
+    before the shuffle. Spark gives each batch one timestamp, also when it repeats the batch, so a
+    row is new as long as its copies all carry the same.
+    """
+    return (
+        stream.withColumn("batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where(F.col("is_new"))
+        .drop("is_new")
+    )
+
+
+def _count_updates(draft: Draft, updates: DataFrame) -> None:
     keys = ["change_date", FUND_ID]
     activity = (
-        having(updates, "changed_at", FUND_ID)
-        .select("update_id", "changed_at", "received_at", "withdrawn", FUND_ID)
-        .dropDuplicates(["update_id"])
-        .withColumn("change_date", F.col("changed_at").cast("date"))
+        updates.withColumn("change_date", F.col("changed_at").cast("date"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("update_count"),
@@ -44,11 +85,5 @@ def daily_update_activity(updates: DataFrame, folder: str) -> StreamJob:
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return _keep_current(activity, keys, folder)
-
-
-def _keep_current(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    def store_changed_rows(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(TOTALS, changed, keys)
-
-    return StreamJob(totals, store_changed_rows, folder, output_mode="update")
+    counts = dict.fromkeys(["update_count", "withdrawn_count", "late_count"], F.sum)
+    accumulate(draft, TOTALS, activity, keys, counts | {"last_received_at": F.max})

@@ -52,10 +52,11 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
 
 
 def land(folder: Path | str, table: str, file_name: str, records: Iterable[Mapping]) -> None:
-    """Add one file to a table."""
+    """Add one file to a table; a running stream does not see it before it is whole."""
     table_folder = Path(folder) / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, records), table_folder / f"{file_name}.parquet")
+    pq.write_table(arrow_table(table, records), table_folder / "_landing")
+    (table_folder / "_landing").rename(table_folder / f"{file_name}.parquet")
 
 
 @cache

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from commonpot.queries import streams
 from commonpot.sinks.quarantine import QUARANTINE
 from commonpot.sinks.releases import Draft, current_release
-from commonpot.streaming import feeds, versions
+from commonpot.sources.tables import Tables
+from commonpot.streaming import feeds, totals, versions
 from tests.helpers import land, rows, stored, write_tables
 
 # Each query with the tables that it streams, and the stored tables to compare besides its result.
@@ -62,6 +63,22 @@ def test_shuffled_input_with_stops(spark, awkward, tmp_path, query, streamed, al
         assert rows(found) == rows(wanted)
 
 
+def test_a_running_stream_counts_redeliveries_once(spark, awkward, tmp_path, out_dir):
+    landing = write_tables(tmp_path / "landing")
+    updates = Tables(spark, landing).stream("contribution_updates", files_per_batch=1)
+    running = totals.daily_update_activity(updates, out_dir).start(every="100 milliseconds")
+    try:
+        for delivery in ("first", "second", "third"):
+            land(landing, "contribution_updates", delivery, stored(awkward, "contribution_updates"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    release = current_release(spark, out_dir)
+    assert release.number == 4
+    expected = streams.stream_daily_update_activity(spark, awkward)
+    assert rows(release.table(totals.TOTALS)) == rows(expected)
+
+
 def test_a_late_version_cancels_an_event(spark, tmp_path, out_dir):
     def fully_paid(update_id, day):
         return {
