@@ -30,6 +30,7 @@ _OPTIONS = {
     "--files": {"required": True, "help": "folder of one feed's downloaded files"},
     "--feed": {"required": True, "choices": [CONTRIBUTION, PROJECT]},
     "--record-tag": {"default": PROJECT_TAG, "help": "XML tag of a project record"},
+    "--time-formats": {"nargs": "+", "default": (), "help": "patterns for times that are not ISO"},
     "--country-bundle": {"required": True, "help": "output folder of country-bundle"},
     "--global-bundle": {"required": True, "help": "output folder of global-bundle"},
     "--funding-bundle": {"required": True, "help": "output folder of funding-bundle"},
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--year": {"type": int, "default": DEFAULT_SCOPE.year, "help": "report year"},
 }
 _SCOPE = ("--donor", "--global-donor", "--donor-label", "--year")
+_LOAD = ("--files", "--feed", "--out", "--time-formats")
 _BUNDLE = ("--contributions", "--projects", "--out", "--run-time", *_SCOPE)
 
 
@@ -64,8 +66,8 @@ def _parser() -> ArgumentParser:
             command.add_argument(flag, **_OPTIONS[flag])
         return command
 
-    add("load-csv", _load_csv, "--files", "--feed", "--out")
-    add("load-xml", _load_xml, "--files", "--feed", "--out", "--year", "--record-tag")
+    add("load-csv", _load_csv, *_LOAD)
+    add("load-xml", _load_xml, *_LOAD, "--year", "--record-tag")
     add("country-bundle", _country_bundle, "--lookups", *_BUNDLE)
     add("funding-bundle", _funding_bundle, *_BUNDLE)
     add("global-bundle", _global_bundle, *_BUNDLE)
@@ -89,14 +91,14 @@ def _parser() -> ArgumentParser:
 def _load_csv(options: Namespace) -> None:
     """Load a folder of country-fund CSV files into a typed table."""
     downloads = read_folder(_session(), options.files, options.feed)
-    _print_tables(ingest.load_csv(downloads, options.feed, options.out))
+    _print_tables(ingest.load_csv(downloads, options.feed, options.out, options.time_formats))
 
 
 def _load_xml(options: Namespace) -> None:
     """Load a folder of global-fund XML files into a typed table."""
     downloads = read_folder(_session(), options.files, options.feed, options.year)
     if options.feed == CONTRIBUTION:
-        _print_tables(ingest.load_contribution_xml(downloads, options.out))
+        _print_tables(ingest.load_contribution_xml(downloads, options.out, options.time_formats))
     else:
         _print_tables(ingest.load_project_xml(downloads, options.out, options.record_tag))
 

@@ -1,6 +1,7 @@
 """Tables for readers, charts and maps. Later jobs read what earlier ones have published."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from commonpot.jobs.methodology import table_notes
 from commonpot.operators.linking import FUND_NAME, linked_projects
 from commonpot.plans import crosswalk, funding, maps, projects, summary
 from commonpot.settings import Scope
-from commonpot.sinks.releases import Release, publishing
+from commonpot.sinks.releases import Release, publishing, side_by_side
 
 CROSSWALK = "crosswalk"
 PAID_RATIOS = "paid_ratios"
@@ -28,9 +29,12 @@ def publish_crosswalk(annotated: DataFrame, folder: str, run_date: date) -> Rele
     """Publish the annotated `crosswalk`, with its `csv`, `display` and `notes` tables."""
     with publishing(annotated.sparkSession, folder) as draft:
         table = draft.write(CROSSWALK, annotated).orderBy("row_no")
-        notes = table_notes(draft.spark, run_date)
-        draft.write_all({DISPLAY: crosswalk.crosswalk_display(table), NOTES: notes})
-        draft.write_csv(AS_CSV, table)
+        side_by_side(
+            draft.spark,
+            partial(draft.write_csv, AS_CSV, table),
+            partial(draft.write, DISPLAY, crosswalk.crosswalk_display(table)),
+            partial(draft.write, NOTES, table_notes(draft.spark, run_date)),
+        )
     return draft
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from commonpot.functions.text import words
 from commonpot.operators.scaling import spread
 
+TEXT_COLUMNS = ("project_title", "project_summary")
+
 
 def with_words(projects: DataFrame) -> DataFrame:
     """Add `words`: all words of each project's title and summary."""
-    return spread(projects).withColumn("words", words("project_title", "project_summary"))
+    return spread(projects).withColumn("words", words(*TEXT_COLUMNS))

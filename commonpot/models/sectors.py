@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.models.features import with_words
+from commonpot.models.features import TEXT_COLUMNS, with_words
 from commonpot.models.store import publish_model
 from commonpot.operators.selection import having, projects_of_year
 from commonpot.sinks.releases import Release
@@ -23,7 +23,8 @@ WORD_BUCKETS = 2**16
 
 def train(projects: DataFrame, before_year: int) -> PipelineModel | None:
     """Learn from the earlier years' projects that have a sector."""
-    examples = having(projects, "sector_name").where(F.col("allocation_year") < before_year)
+    earlier = projects.where(F.col("allocation_year") < before_year)
+    examples = having(earlier, "sector_name").select("sector_name", *TEXT_COLUMNS)
     if examples.isEmpty():
         return None
     sectors = StringIndexer(inputCol="sector_name", outputCol="label").fit(examples)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonpot.functions.money import count_total, ratio, total
-from commonpot.models.features import with_words
+from commonpot.models.features import TEXT_COLUMNS, with_words
 from commonpot.models.store import publish_model
 from commonpot.operators.linking import FUND_ID
 from commonpot.operators.scaling import checkpoint
@@ -34,7 +34,7 @@ def train(
     projects: DataFrame, topic_count: int = TOPIC_COUNT, common_share: float = COMMON_SHARE
 ) -> PipelineModel | None:
     """Learn the themes of the projects; there are none if their texts have no telling words."""
-    texts = with_words(projects)
+    texts = with_words(projects.select(*TEXT_COLUMNS))
     counter = CountVectorizer(
         inputCol="words",
         outputCol="present",

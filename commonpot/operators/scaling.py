@@ -81,7 +81,9 @@ def with_each_block(
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan ahead of costly per-row work.
 
-    A scan that has enough partitions, as any large one does, is not shuffled.
+    Spark cuts a small input into one split per core, but a Parquet row group goes whole to one of
+    them and may leave the others empty. A large input has several splits per core and is not
+    shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= 2 * cores else scan.repartition(cores)

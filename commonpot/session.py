@@ -1,36 +1,50 @@
-"""A Spark session with the settings that these jobs run best with."""
+"""A Spark session with the settings that these jobs run best with.
+
+Results never depend on these settings; only speed and housekeeping do.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; only speed and housekeeping do.
-RECOMMENDED_SETTINGS = {
+# These can only be set as the application starts.
+STARTUP_SETTINGS = {
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and stream batches run the same plans again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These apply unless the cluster or the caller says otherwise.
+DEFAULT_SETTINGS = {
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per fund and year in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Write records and quarantine side by side instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams remember every key for good, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Loops and stream batches run the same plans again; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+    """Start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("commonpot")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

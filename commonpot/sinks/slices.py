@@ -18,7 +18,7 @@ def write_slices(draft: Draft, name: str, rows: DataFrame, key: str) -> DataFram
     """
     is_text = isinstance(rows.schema[key].dataType, StringType)
     folder = _folder_name(key) if is_text else F.col(key).cast("string")
-    placed = having(rows, key).withColumn(SLICE, folder).hint("rebalance", SLICE)
+    placed = having(rows, key).hint("rebalance", key).withColumn(SLICE, folder)
     return draft.write(name, placed, partition_by=[SLICE])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.operators.linking import FUND_ID, distinct_keys, matching, with_match_flag
-from commonpot.operators.scaling import broadcast_if_small
+from commonpot.operators.scaling import lookup
 from commonpot.operators.selection import donor_history, having
 from commonpot.operators.totals import stack
 from commonpot.sinks.releases import Draft
@@ -36,16 +36,15 @@ def supported_projects(
 
 def _link_batch(draft: Draft, batch: DataFrame) -> None:
     funds = distinct_keys(batch.where(~F.col("is_project")), *_LINK)
-    if SUPPORT in draft.tables:
-        funds = funds.join(draft.table(SUPPORT), list(_LINK), "left_anti")
-    new_funds = draft.append(SUPPORT, funds)
+    known = draft.table(SUPPORT) if SUPPORT in draft.tables else funds.limit(0)
+    supported = draft.write(SUPPORT, stack(known, funds).distinct())
+    newly_supported = supported.subtract(known)
 
     candidates = batch.where(F.col("is_project")).select(*_PROJECT_COLUMNS)
-    if EARLY in draft.tables and not new_funds.isEmpty():
-        released = matching(draft.table(EARLY), broadcast_if_small(new_funds))
-        candidates = stack(candidates, released)
+    if EARLY in draft.tables and not newly_supported.isEmpty():
+        candidates = stack(candidates, matching(draft.table(EARLY), lookup(newly_supported)))
     draft.append_routed(
-        with_match_flag(candidates, draft.table(SUPPORT), _LINK, "supported"),
+        with_match_flag(candidates, supported, _LINK, "supported"),
         F.when(F.col("supported"), MATCHED).otherwise(EARLY),
         {MATCHED: _PROJECT_COLUMNS, EARLY: _PROJECT_COLUMNS},
     )

@@ -97,6 +97,17 @@ def test_times_follow_the_grammar(spark):
     assert found == readable | dict.fromkeys(unreadable)
 
 
+def test_further_time_formats_are_tried_after_iso(spark):
+    cases = {
+        "2026-03-09": datetime(2026, 3, 9),
+        " 3/9/2026": datetime(2026, 3, 9),
+        "3/8/2026 2:30 AM": datetime(2026, 3, 8, 2, 30),
+        **dict.fromkeys(["2/30/2026", "3/9/2026 or so", "pending", "", None]),
+    }
+    formats = ["M/d/yyyy", "M/d/yyyy h:mm a"]
+    assert applied(spark, lambda _: coerce("value", schemas.TIME, formats), cases) == cases
+
+
 def test_an_unknown_type_is_refused():
     with pytest.raises(ValueError, match="boolean"):
         coerce("value", "boolean")

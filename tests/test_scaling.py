@@ -95,10 +95,11 @@ def test_results_do_not_depend_on_broadcasting(spark, awkward, configure, name):
     assert_same_rows(catalog()[name](spark, awkward), expected)
 
 
-def test_a_scan_with_enough_partitions_is_not_spread(spark, plan_of):
+def test_a_small_scan_is_spread_over_all_cores_and_a_large_one_is_left_alone(spark, plan_of):
     cores = spark.sparkContext.defaultParallelism
-    assert "Exchange" not in plan_of(spread(spark.range(1000, numPartitions=cores)))
-    assert spread(spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == cores
+    one_busy_split = spark.range(1000 * cores, numPartitions=cores).where("id < 1000")
+    assert len(set(rows(spread(one_busy_split).select(F.spark_partition_id())))) == cores
+    assert "Exchange" not in plan_of(spread(spark.range(1000, numPartitions=2 * cores)))
 
 
 def test_scratch_output_goes_to_the_shared_folder(spark):

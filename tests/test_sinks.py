@@ -2,6 +2,7 @@
 
 import csv
 import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -121,7 +122,9 @@ def test_a_large_slice_is_written_by_several_tasks(spark, configure, out_dir):
     table = spark.range(100_000, numPartitions=8).select("*", fund)
     with publishing(spark, out_dir) as draft:
         write_slices(draft, "slices", table, "fund")
-    assert len(list(Path(draft.paths("slices")[0]).glob("slice=1/*.parquet"))) >= 4
+    files = Counter(path.parent.name for path in Path(draft.paths("slices")[0]).glob("*/*.parquet"))
+    assert files["slice=1"] >= 4
+    assert files["slice=2"] == 1
 
 
 def test_a_rerun_leaves_no_stale_slice(spark, out_dir):
