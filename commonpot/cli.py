@@ -7,14 +7,20 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commonpot.jobs import bundles, ingest, reports
+from commonpot.jobs import bundles, ingest, maintenance, reports
 from commonpot.jobs.methodology import Provenance
 from commonpot.jobs.refresh import STAGES, Refresh
 from commonpot.plans.crosswalk import annotated_crosswalk
 from commonpot.queries import catalog
 from commonpot.session import build_session
 from commonpot.settings import DEFAULT_SCOPE, SNAPSHOT_DATE, Scope
-from commonpot.sinks.releases import Release, current_release, publish_table, unused_folders
+from commonpot.sinks.releases import (
+    Release,
+    current_release,
+    find_release,
+    publish_table,
+    unused_folders,
+)
 from commonpot.sources.downloads import CONTRIBUTION, PROJECT, read_folder
 from commonpot.sources.lookups import BuiltInLookups
 from commonpot.sources.tables import Tables
@@ -46,7 +52,7 @@ _OPTIONS = {
 }
 _SCOPE = ("--donor", "--global-donor", "--donor-label", "--year")
 _LOAD = ("--files", "--feed", "--out", "--time-formats")
-_BUNDLE = ("--contributions", "--projects", "--out", "--run-time", *_SCOPE)
+_BUNDLE = ("--contributions", "--projects", "--out", "--run-time", "--time-formats", *_SCOPE)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -77,6 +83,8 @@ def _parser() -> ArgumentParser:
     sources = ("--country-bundle", "--global-bundle", "--lookups", "--boundaries")
     add("summary", _summary, *sources, "--out", "--run-time", *_SCOPE)
     add("refresh", _refresh, "--tables", "--out", "--run-id", "--hold-at", *_SCOPE)
+    add("merge-updates", _merge_updates, "--tables", "--out")
+    add("reload-year", _reload_year, "--projects", "--tables", "--out", "--year")
     add("queries", _list_queries)
     query = add("query", _query, "--tables", "--rows", "--as-of", *_SCOPE)
     query.add_argument("name", choices=list(catalog()), metavar="name")
@@ -113,22 +121,25 @@ def _country_bundle(options: Namespace) -> None:
         options.out,
         _scope(options),
         _provenance(options),
+        options.time_formats,
     )
     _print_tables(bundle)
 
 
 def _funding_bundle(options: Namespace) -> None:
     """Rebuild the donor's funding bundle from CSV files."""
+    downloads = _both_feeds(options)
     bundle = bundles.publish_donor_funding_bundle(
-        _both_feeds(options), options.out, _scope(options), _provenance(options)
+        downloads, options.out, _scope(options), _provenance(options), options.time_formats
     )
     _print_tables(bundle)
 
 
 def _global_bundle(options: Namespace) -> None:
     """Rebuild the global-fund bundle from one year's XML files."""
+    downloads = _both_feeds(options, options.year)
     bundle = bundles.publish_global_fund_bundle(
-        _both_feeds(options, options.year), options.out, _scope(options), _provenance(options)
+        downloads, options.out, _scope(options), _provenance(options), options.time_formats
     )
     _print_tables(bundle)
 
@@ -189,6 +200,24 @@ def _refresh(options: Namespace) -> None:
         refresh.report().show(truncate=False)
 
 
+def _merge_updates(options: Namespace) -> None:
+    """Merge contribution updates into a store, starting it from the snapshot if it is new."""
+    tables = Tables(_session(), options.tables)
+    if find_release(tables.spark, options.out) is None:
+        maintenance.create_contribution_store(tables.contributions, options.out)
+    _print_tables(maintenance.merge_updates(tables.updates, options.out))
+
+
+def _reload_year(options: Namespace) -> None:
+    """Replace one year of the stored global-fund projects with downloaded XML files."""
+    tables = Tables(_session(), options.tables)
+    if find_release(tables.spark, options.out) is None:
+        maintenance.store_global_projects(tables.global_projects, options.out)
+    downloads = read_folder(tables.spark, options.projects, PROJECT, options.year)
+    store = maintenance.reload_year(downloads, options.out, options.year)
+    maintenance.stored_years(store).orderBy("feed_year").show(truncate=False)
+
+
 def _list_queries(_: Namespace) -> None:
     """List the named queries."""
     for name, query in catalog().items():

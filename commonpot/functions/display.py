@@ -57,7 +57,7 @@ def counted(count: Column, noun: str) -> Column:
 
 
 def coverage_label(in_first: ColumnOrName, in_second: ColumnOrName) -> Column:
-    """Say which of the two announcements name a country."""
+    """Say which announcements name a country, by the titles under which they were published."""
     first, second = as_column(in_first), as_column(in_second)
     return (
         F.when(first & second, "Dec MOU + May Notice")

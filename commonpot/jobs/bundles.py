@@ -5,7 +5,7 @@ those. The table `contents` lists all tables and slices in reading order with th
 totals as read back; `quarantine` holds what could not be loaded.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,11 +60,12 @@ def publish_country_fund_bundle(
     folder: str,
     scope: Scope,
     provenance: Provenance,
+    time_formats: Sequence[str] = (),
 ) -> Release:
     """From CSV files, publish raw tables, the donor's rows, the crosswalk and slices by fund id."""
     dictionary = broadcast_if_small(aliases)
     project_entries, contribution_entries = (
-        with_country(entries, dictionary) for entries in _csv_entries(downloads)
+        with_country(entries, dictionary) for entries in _csv_entries(downloads, time_formats)
     )
     with publishing(downloads.sparkSession, folder) as draft:
         projects, contributions = _load(
@@ -87,10 +88,14 @@ def publish_country_fund_bundle(
 
 
 def publish_donor_funding_bundle(
-    downloads: DataFrame, folder: str, scope: Scope, provenance: Provenance
+    downloads: DataFrame,
+    folder: str,
+    scope: Scope,
+    provenance: Provenance,
+    time_formats: Sequence[str] = (),
 ) -> Release:
     """From CSV files, publish funding by fund, raw tables, the donor's rows and slices by name."""
-    project_entries, contribution_entries = _csv_entries(downloads)
+    project_entries, contribution_entries = _csv_entries(downloads, time_formats)
     with publishing(downloads.sparkSession, folder) as draft:
         projects, contributions = _load(
             draft, {FUNDING_PROJECTS: project_entries, FUNDING_CONTRIBUTIONS: contribution_entries}
@@ -109,11 +114,17 @@ def publish_donor_funding_bundle(
 
 
 def publish_global_fund_bundle(
-    downloads: DataFrame, folder: str, scope: Scope, provenance: Provenance
+    downloads: DataFrame,
+    folder: str,
+    scope: Scope,
+    provenance: Provenance,
+    time_formats: Sequence[str] = (),
 ) -> Release:
     """From the year's XML files, publish checks, records, summaries and slices by country."""
     files = of_feed_year(downloads, scope.year)
-    contribution_entries = xml_feed.contribution_entries(of_feed_or_unknown(files, CONTRIBUTION))
+    contribution_entries = xml_feed.contribution_entries(
+        of_feed_or_unknown(files, CONTRIBUTION), time_formats
+    )
     project_entries = xml_feed.project_entries(of_feed(files, PROJECT))
     with publishing(downloads.sparkSession, folder) as draft:
         contributions, projects = _load(
@@ -142,11 +153,11 @@ def publish_global_fund_bundle(
     return draft
 
 
-def _csv_entries(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _csv_entries(downloads: DataFrame, time_formats: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split CSV files into project and contribution entries; each file is in exactly one."""
     return (
-        csv_feed.entries(of_feed(downloads, PROJECT), PROJECT),
-        csv_feed.entries(of_feed_or_unknown(downloads, CONTRIBUTION), CONTRIBUTION),
+        csv_feed.entries(of_feed(downloads, PROJECT), PROJECT, time_formats),
+        csv_feed.entries(of_feed_or_unknown(downloads, CONTRIBUTION), CONTRIBUTION, time_formats),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commonpot.functions.hashing import DIGEST, digest
 from commonpot.operators.linking import distinct_keys
 from commonpot.operators.scaling import BLOCK_SIZE, with_each_block
 from commonpot.operators.selection import having
@@ -24,11 +25,13 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """
     place = F.col("place")
     remnant = F.when(place == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), place, 1))
-    entries = texts.select(
-        node, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("place")
-    ).select(node, "place", F.unhex(F.md5(remnant)).alias("remnant"))
-    whole = F.min(F.when(place == 0, F.col(node))).over(Window.partitionBy("remnant"))
-    sibling = F.min(node).over(Window.partitionBy("remnant", "place"))
+    entries = (
+        texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("remnant", remnant)
+        .select(node, "place", *digest("remnant"))
+    )
+    whole = F.min(F.when(place == 0, F.col(node))).over(Window.partitionBy(*DIGEST))
+    sibling = F.min(node).over(Window.partitionBy(*DIGEST, "place"))
     return (
         entries.withColumn("whole", whole)
         .select(node, F.coalesce("whole", sibling).alias("partner"))

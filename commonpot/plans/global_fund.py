@@ -12,7 +12,7 @@ from commonpot.functions.money import count_total, or_zero, outstanding, total
 from commonpot.operators.layout import as_listing
 from commonpot.operators.selection import having, is_global_donor_row
 from commonpot.operators.totals import in_one_row
-from commonpot.settings import GLOBAL_FUND, Scope
+from commonpot.settings import Scope
 
 # The four summaries of approvals, and the columns that each groups by.
 SUMMARY_KEYS = {
@@ -46,18 +46,20 @@ def balances(flat: DataFrame) -> DataFrame:
 
 def donor_metrics(flat: DataFrame, scope: Scope) -> DataFrame:
     """Total the donor's contributions of the year into six metrics."""
+    # The metrics' names as published, with the donor's short label filled in.
+    donor = scope.donor_label
     metrics = {
-        f"{GLOBAL_FUND} contribution records": "donor_rows",
-        "pledged amount": "pledged",
-        "committed amount": "committed",
-        "received / paid amount": "received",
-        "writeoff amount": "written_off",
-        "outstanding amount": "outstanding",
+        f"{donor} CERF contribution records": "donor_rows",
+        f"{donor} pledged amount": "pledged",
+        f"{donor} committed amount": "committed",
+        f"{donor} received / paid amount": "received",
+        f"{donor} writeoff amount": "written_off",
+        f"{donor} outstanding amount": "outstanding",
     }
     return as_listing(
         _contribution_figures(flat.where(is_global_donor_row(scope)), scope),
         "metric",
-        {f"{scope.donor_label} {name}": or_zero(figure) for name, figure in metrics.items()},
+        {name: or_zero(figure) for name, figure in metrics.items()},
     )
 
 
@@ -77,19 +79,22 @@ def validation_checks(flat: DataFrame, projects: DataFrame, scope: Scope) -> Dat
             *(F.count_distinct(column).alias(name) for name, column in dimensions.items()),
         )
     )
+    # The checks' names as published, with the donor's short label filled in.
     donor = scope.donor_label
     checks = {
-        f"{GLOBAL_FUND} contribution rows": F.col("all_rows"),
-        f"{GLOBAL_FUND} project rows": F.col("projects"),
-        f"{donor} {GLOBAL_FUND} contribution rows": F.col("donor_rows"),
+        "CERF contribution rows": F.col("all_rows"),
+        "CERF project rows": F.col("projects"),
+        f"{donor} CERF contribution rows": F.col("donor_rows"),
         f"{donor} donor name used": F.lit(scope.global_donor),
-        f"{GLOBAL_FUND} year": F.lit(scope.year),
+        "CERF year": F.lit(scope.year),
         f"{donor} pledged total": F.col("pledged"),
         f"{donor} committed total": F.col("committed"),
         f"{donor} received / paid total": F.col("received"),
         f"{donor} outstanding total": F.col("outstanding"),
-        **{f"{GLOBAL_FUND} project {name}": F.col(name) for name in dimensions},
-        f"Total {GLOBAL_FUND} amount approved": F.col("approved"),
+        "CERF project countries": F.col("countries"),
+        "CERF project agencies": F.col("agencies"),
+        "CERF project sectors": F.col("sectors"),
+        "Total CERF amount approved": F.col("approved"),
     }
     return as_listing(
         in_one_row(_contribution_figures(flat, scope), project_figures),

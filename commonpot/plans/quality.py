@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commonpot.functions.hashing import digest
 from commonpot.functions.money import count_total, outstanding, total
 from commonpot.functions.text import comparison_form, is_regional, slice_label, strip
 from commonpot.operators.linking import FUND_ID, FUND_NAME, with_match_flag
@@ -85,7 +86,7 @@ def repeated_project_codes(projects: DataFrame) -> DataFrame:
     code = "chf_project_code"
     versions = (
         having(projects, code)
-        .groupBy(code, "budget", *_row_digest(projects))
+        .groupBy(code, "budget", *digest(*projects.columns))
         .agg(F.count("*").alias("copies"), F.sum("budget").alias("summed"))
     )
     return (
@@ -101,12 +102,6 @@ def repeated_project_codes(projects: DataFrame) -> DataFrame:
     )
 
 
-def _row_digest(table: DataFrame) -> list[Column]:
-    """Digest a whole row into 128 bits. The hash skips nulls, so their places are hashed too."""
-    values = [*table.columns, *(F.isnull(column) for column in table.columns)]
-    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
-
-
 def donor_spellings(contributions: DataFrame) -> DataFrame:
     """List the spellings of a donor that differ from its usual one only in case and spacing.
 

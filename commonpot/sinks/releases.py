@@ -13,6 +13,7 @@ amending a table writes only what changed. Nothing is ever deleted or overwritte
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +33,8 @@ from commonpot.operators.versions import last_per_key
 from commonpot.sinks.csv_files import read_csv, write_csv
 from commonpot.storage import Folder
 
+_log = logging.getLogger(__name__)
+
 MANIFESTS = "releases"
 
 # An upserted table is folded into one part when it has this many, which bounds the cost of reading.
@@ -161,6 +164,7 @@ class Draft(Release):
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = json.dumps({"details": self.details, "tables": tables}, indent=1)
         _manifests(self.spark, self.folder).add_text(f"{self.number:08d}.json", manifest)
+        _log.info("Published release %d of %s: %s", self.number, self.folder, sorted(self.tables))
 
     def _part(self, name: str) -> str:
         return f"{self.number:08d}-{self.token}/{name}"

@@ -1,14 +1,15 @@
 """The commands, from folders of files to published tables."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from commonpot.cli import main
-from commonpot.jobs import ingest, reports
+from commonpot.jobs import ingest, maintenance, reports
 from commonpot.queries import catalog
 from commonpot.sinks.releases import current_release
-from tests.helpers import grouped, rows, stored
+from tests.helpers import grouped, rows, stored, write_tables
 from tests.plain_feeds import csv_files, records, xml_files
 
 
@@ -68,7 +69,7 @@ def test_the_crosswalk_needs_nothing_but_the_two_feeds(spark, tmp_path, out_dir)
         "contributions": [
             "ContributionCode,DonorName,FiscalYear,PooledFundId,PooledFundName,PledgeAmt,PaidAmt,"
             "PledgeDate,PaidDate",
-            "C1,United States,2026,1,Burma,30,30",
+            "C1,United States,2026,1,Burma,30,30,3/9/2026",
             'C2,United States,2026,2,"Congo, Democratic Republic of the",25,20',
             "C3,United States,2026,3,Haiti (RhPF-LAC),10,10",
         ],
@@ -82,7 +83,7 @@ def test_the_crosswalk_needs_nothing_but_the_two_feeds(spark, tmp_path, out_dir)
     for feed, lines in feeds.items():
         (tmp_path / f"{feed}.csv").write_text("\n".join(lines))
     files = " ".join(f"--{feed} {tmp_path}/{feed}.csv" for feed in feeds)
-    run(f"country-bundle {files} --out {out_dir}/bundle")
+    run(f"country-bundle {files} --out {out_dir}/bundle --time-formats M/d/yyyy")
     run(f"crosswalk --country-bundle {out_dir}/bundle --out {out_dir}")
 
     table = current_release(spark, out_dir).table(reports.CROSSWALK)
@@ -93,8 +94,10 @@ def test_the_crosswalk_needs_nothing_but_the_two_feeds(spark, tmp_path, out_dir)
         (3, "Haiti", "✓", "✓", 0, "Served by a regional fund."),
     ]
     assert lines[-1] == (22, "TOTAL", "17 countries", "21 countries", 1, "")
-    by_id = current_release(spark, f"{out_dir}/bundle").table("05_USG_Country_Crosswalk")
+    bundle = current_release(spark, f"{out_dir}/bundle")
+    by_id = bundle.table("05_USG_Country_Crosswalk")
     assert ("Haiti", 1) in rows(by_id, "country", "project_count")
+    assert (datetime(2026, 3, 9),) in rows(bundle.table("04_USG_Contrib_2026"), "pledge_date")
 
 
 def test_queries_can_be_listed_run_and_shown(spark, awkward, out_dir, capsys):
@@ -119,3 +122,26 @@ def test_a_refresh_is_resumed_by_its_name(spark, awkward, out_dir):
     stages = ("combined_summary", "map_table")
     attempts = [current_release(spark, f"{out_dir}/{s}").details["attempt_no"] for s in stages]
     assert attempts == [1, 2]
+
+
+def test_a_store_keeps_earlier_merges(spark, tmp_path, out_dir):
+    for update_id in (1, 2):
+        update = {
+            "update_id": update_id,
+            "contribution_code": f"C{update_id}",
+            "changed_at": datetime(2026, 10, update_id),
+            "withdrawn": False,
+        }
+        tables = write_tables(tmp_path / f"day-{update_id}", contribution_updates=[update])
+        run(f"merge-updates --tables {tables} --out {out_dir}")
+    merged = maintenance.stored_contributions(current_release(spark, out_dir))
+    assert rows(merged, "contribution_code") == [("C1",), ("C2",)]
+
+
+def test_years_are_reloaded_one_after_another(spark, awkward, saved, out_dir):
+    command = f"reload-year --projects {saved}/xml/project --tables {awkward} --out {out_dir}"
+    for year in (2025, 2027):
+        run(f"{command} --year {year}")
+    years = maintenance.stored_years(current_release(spark, out_dir))
+    count = len(records(xml_files(awkward), "project"))
+    assert rows(years.where("reloaded"), "feed_year", "row_count") == [(2025, count), (2027, count)]

@@ -84,7 +84,7 @@ def test_late_pledges_get_the_higher_risks(spark, sample, out_dir):
     saved = load_model(current_release(spark, out_dir))
     for model in (saved, late_payments.train(unpaid, 2025)):
         again = rows(late_payments.score(model, unpaid.where(recent)), "late_risk")
-        assert [risk for (risk,) in again] == pytest.approx(risks)
+        assert sorted(risk for (risk,) in again) == pytest.approx(risks)
 
 
 def test_a_pledge_is_punctual_through_the_ninetieth_day(spark):

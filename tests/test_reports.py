@@ -9,7 +9,17 @@ from commonpot.operators.instalments import flatten
 from commonpot.operators.linking import FUND_ID, FUND_NAME, linked_projects
 from commonpot.operators.names import with_base_country, with_country
 from commonpot.operators.selection import donor_rows
-from commonpot.plans import crosswalk, donors, funding, global_fund, maps, projects, summary, trends
+from commonpot.plans import (
+    crosswalk,
+    donors,
+    funding,
+    global_fund,
+    maps,
+    projects,
+    quality,
+    summary,
+    trends,
+)
 from commonpot.settings import Scope
 from commonpot.sources.lookups import alias_table, announcement_table
 from tests.helpers import frame, rows
@@ -218,6 +228,20 @@ def test_a_year_without_giving_is_a_lapse_but_no_point_of_the_trend(spark):
     ]
 
 
+def test_versions_of_a_project_differ_by_where_their_nulls_are_and_by_a_microsecond(spark):
+    moment = datetime(2030, 1, 1)
+    differences = [
+        {"project_title": "x"},
+        {"project_status": "x"},
+        {"approval_date": moment},
+        {"approval_date": moment.replace(microsecond=1)},
+        {"latitude": 0.0},
+        {"latitude": -0.0},
+    ]
+    table = frame(spark, "fund_projects", (project(1, "Aland", 7, **d) for d in differences))
+    assert rows(quality.repeated_project_codes(table)) == [("P", 6, 5, 7, 7, 35)]
+
+
 def test_the_largest_amounts_add_up_to_the_cent(spark):
     most = Decimal("999999999999999999.99")
     table = frame(spark, "fund_contributions", [gift(1, "Aland", most, -most)] * 1000)
