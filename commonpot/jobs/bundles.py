@@ -37,6 +37,9 @@ FUNDING_CONTRIBUTIONS = "RAW_CBPF_Contribution"
 GLOBAL_CONTRIBUTIONS = "02_RAW_CERF_Contributions"
 GLOBAL_PROJECTS = "03_RAW_CERF_Projects"
 
+# A bundle's tables in reading order: by name, the rows and the column that their total is of.
+_Series = Mapping[str, tuple[DataFrame, str | None]]
+
 
 def country_donor_table(scope: Scope) -> str:
     """Name the table of the donor's rows in the country-fund bundle."""
@@ -167,17 +170,10 @@ def _load(draft: Draft, raw_tables: Mapping[str, DataFrame]) -> list[DataFrame]:
 
 
 def _complete(
-    draft: Draft,
-    tables: Mapping[str, tuple[DataFrame, str | None]],
-    add_slices: Callable[[], DataFrame],
-    slice_key: str,
+    draft: Draft, tables: _Series, add_slices: Callable[[], DataFrame], slice_key: str
 ) -> None:
-    """Write the tables that the draft still lacks, the slices, and then the contents.
-
-    `tables` gives, in reading order, each table's rows and the column that its total is of.
-    """
-    missing = {name: rows for name, (rows, _) in tables.items() if name not in draft.tables}
-    index, _ = side_by_side(draft.spark, add_slices, partial(draft.write_all, missing))
+    """Write the remaining tables and the slices side by side, and then the contents."""
+    index, fixed = side_by_side(draft.spark, add_slices, partial(_add_tables, draft, tables))
     slices = index.select(
         (F.col("slice_no") + len(tables)).alias("table_no"),
         F.col("slice_label").alias("table_name"),
@@ -185,7 +181,13 @@ def _complete(
         "row_count",
         "amount_total",
     )
-    fixed = (
+    draft.write(CONTENTS, stack(slices, fixed).orderBy("table_no"))
+
+
+def _add_tables(draft: Draft, tables: _Series) -> DataFrame:
+    """Write the tables that the draft still lacks, and count and total all of them as read back."""
+    draft.write_all({name: rows for name, (rows, _) in tables.items() if name not in draft.tables})
+    sizes = (
         draft.table(name).agg(
             F.lit(place).alias("table_no"),
             F.lit(name).alias("table_name"),
@@ -194,4 +196,4 @@ def _complete(
         )
         for place, (name, (_, amount)) in enumerate(tables.items(), start=1)
     )
-    draft.write(CONTENTS, stack(slices, *fixed).orderBy("table_no"))
+    return checkpoint(stack(*sizes))

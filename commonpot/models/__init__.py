@@ -1,5 +1,5 @@
 """Spark ML models that fill gaps in the feeds and flag what looks wrong.
 
-Each module has `train`, which returns None when there is nothing to learn from, `score`, which also
+Each model has `train`, which returns None when there is nothing to learn from, `score`, which also
 serves later downloads, and `publish`, which saves the model with its predictions and their quality.
 """

@@ -1,4 +1,7 @@
-"""The reports and analyses, as functions from DataFrames to a DataFrame. They publish nothing.
+"""The reports and analyses, as functions from DataFrames to a DataFrame.
+
+Plans publish nothing, but those that need a result twice or must measure it compute that part as
+soon as they are called.
 
 Unless a plan says otherwise, repeated rows count, sums skip nulls and are 0 when there is nothing
 to add, and text compares and sorts exactly as written, by code point.

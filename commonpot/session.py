@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small export has a file per fund to write; do not leave them all to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Keep one sketch per fund and year in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Write records and quarantine side by side instead of sorting them apart first.
