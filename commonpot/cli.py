@@ -19,7 +19,7 @@ from commonpot.sinks.releases import (
     current_release,
     find_release,
     publish_table,
-    unused_folders,
+    unused_paths,
 )
 from commonpot.sources.downloads import CONTRIBUTION, PROJECT, read_folder
 from commonpot.sources.lookups import BuiltInLookups
@@ -245,8 +245,8 @@ def _show(options: Namespace) -> None:
 
 
 def _unused(options: Namespace) -> None:
-    """List the folders that a retention job may remove."""
-    for path in unused_folders(_session(), options.folder):
+    """List the paths that a retention job may remove."""
+    for path in unused_paths(_session(), options.folder):
         print(path)
 
 

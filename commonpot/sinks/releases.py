@@ -9,11 +9,12 @@ manifest that says where each table lies::
 
 Readers follow the manifest with the highest number. A manifest may point into earlier folders, so
 amending a table writes only what changed. Nothing is ever deleted or overwritten here;
-`unused_folders` tells a retention job what may go. An output folder has one writer at a time.
+`unused_paths` tells a retention job what may go. An output folder has one writer at a time.
 """
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,6 +38,9 @@ _log = logging.getLogger(__name__)
 
 MANIFESTS = "releases"
 
+# How a release's folder and its manifest are named.
+_OWN_NAME = re.compile(r"\d{8}(-[0-9a-f]{8}|\.json)")
+
 # An upserted table is folded into one part when it has this many, which bounds the cost of reading.
 MAX_UPSERT_PARTS = 8
 
@@ -225,14 +229,18 @@ def publish_table(rows: DataFrame, folder: str, name: str) -> Release:
     return draft
 
 
-def unused_folders(spark: SparkSession, folder: str) -> list[str]:
-    """List the folders of earlier releases and failed runs that are no longer in use."""
+def unused_paths(spark: SparkSession, folder: str) -> list[str]:
+    """List the manifests and folders of earlier releases and failed runs that nothing needs now.
+
+    A reader that opened an earlier release may still be using them, so let some time pass first.
+    """
     release = current_release(spark, folder)
     used = {part.partition("/")[0] for table in release.tables.values() for part in table.parts}
     return [
-        f"{folder}/{name}"
-        for name in Folder(spark, folder).names()
-        if name[:8].isdigit() and int(name[:8]) < release.number and name not in used
+        f"{parent}/{name}"
+        for parent in (folder, f"{folder}/{MANIFESTS}")
+        for name in Folder(spark, parent).names()
+        if _OWN_NAME.fullmatch(name) and int(name[:8]) < release.number and name not in used
     ]
 
 

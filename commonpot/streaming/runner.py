@@ -6,11 +6,20 @@ a batch after a stop; if its release exists by then, the repeat changes nothing.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from commonpot.sinks.releases import Draft, Release, current_release, find_release, start_draft
+from commonpot.sinks.releases import (
+    Draft,
+    Release,
+    current_release,
+    find_release,
+    publishing,
+    start_draft,
+)
+from commonpot.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -30,12 +39,18 @@ class StreamJob:
     output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume: with a batch `every` interval, or until the present input is done."""
+        """Start or resume: with a batch `every` interval, or until the present input is done.
+
+        Raises:
+            FileNotFoundError: The tables hold batches whose offsets are gone, so resuming would
+                count rows twice.
+        """
+        offsets = self._offsets_folder()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_stream")
-            .foreachBatch(self._publish_batch)
+            .option("checkpointLocation", f"{self.folder}/{offsets}")
+            .foreachBatch(partial(self._publish_batch, offsets))
             .trigger(**trigger)
             .start()
         )
@@ -45,15 +60,25 @@ class StreamJob:
         spark = self.stream.sparkSession
         self.start().awaitTermination()
         if find_release(spark, self.folder) is None:
-            self._publish_batch(spark.createDataFrame([], self.stream.schema), batch_id=-1)
+            with publishing(spark, self.folder) as draft:
+                self.apply_batch(draft, spark.createDataFrame([], self.stream.schema))
         return current_release(spark, self.folder)
 
-    def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _offsets_folder(self) -> str:
+        """Name the offsets behind the current tables; tables made anew get the whole stream."""
+        spark = self.stream.sparkSession
+        upcoming = start_draft(spark, self.folder, amend=True)
+        offsets = upcoming.details.get("offsets")
+        if offsets and not Folder(spark, f"{self.folder}/{offsets}").names():
+            raise FileNotFoundError(f"{self.folder}/{offsets} is gone; start over in a new folder")
+        return offsets or f"_stream/{upcoming.number:08d}"
+
+    def _publish_batch(self, offsets: str, batch: DataFrame, batch_id: int) -> None:
         draft = start_draft(self.stream.sparkSession, self.folder, amend=True)
         if draft.details.get("batch_id") == batch_id:
             # Spark saves the state of a stream only for batches that were computed.
             batch.write.format("noop").mode("append").save()
             return
         self.apply_batch(draft, batch)
-        draft.details["batch_id"] = batch_id
+        draft.details.update(offsets=offsets, batch_id=batch_id)
         draft.publish()

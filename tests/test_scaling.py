@@ -102,6 +102,17 @@ def test_a_small_scan_is_spread_over_all_cores_and_a_large_one_is_left_alone(spa
     assert "Exchange" not in plan_of(spread(spark.range(1000, numPartitions=2 * cores)))
 
 
+@pytest.mark.parametrize("name", ["donor_league_table", "transfer_reach"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward, name):
+    result = catalog()[name](spark, awkward)
+    expected = rows(result)
+    executor = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, expected)
+
+
 def test_scratch_output_goes_to_the_shared_folder(spark):
     assert output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_folder(spark) != output_folder(spark)

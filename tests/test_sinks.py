@@ -19,7 +19,7 @@ from commonpot.sinks.releases import (
     publish_table,
     publishing,
     start_draft,
-    unused_folders,
+    unused_paths,
 )
 from commonpot.sinks.slices import write_slices
 from tests.helpers import frame, rows
@@ -57,7 +57,20 @@ def test_a_new_release_replaces_all_tables_but_open_readers_go_on(spark, out_dir
     with pytest.raises(KeyError, match="only \\['new'\\]"):
         current_release(spark, out_dir).table("old")
     assert old.table("old").count() == 1
-    assert unused_folders(spark, out_dir) == [str(Path(old.paths("old")[0]).parent)]
+
+
+def test_only_what_no_current_table_or_running_job_needs_is_listed_as_unused(spark, out_dir):
+    replaced = publish_table(spark.range(1), out_dir, "replaced")
+    publish_table(spark.range(1), out_dir, "kept")
+    with publishing(spark, out_dir, amend=True) as draft:
+        draft.append("kept", spark.range(1))
+    start_draft(spark, out_dir).write("in_progress", spark.range(1))
+    Path(out_dir, "00000001 notes of my own").mkdir()
+    assert unused_paths(spark, out_dir) == [
+        str(Path(replaced.paths("replaced")[0]).parent),
+        f"{out_dir}/releases/00000001.json",
+        f"{out_dir}/releases/00000002.json",
+    ]
 
 
 def test_the_second_of_two_overlapping_writers_is_refused(spark, out_dir):

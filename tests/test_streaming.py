@@ -1,12 +1,14 @@
 """Streams end with the same tables however their input arrives, stops and repeats included."""
 
 import random
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from commonpot.jobs import maintenance
 from commonpot.queries import streams
 from commonpot.sinks.quarantine import QUARANTINE
 from commonpot.sinks.releases import Draft, current_release
@@ -99,8 +101,25 @@ def test_a_late_version_cancels_an_event(spark, tmp_path, out_dir):
     assert rows(events, "update_id", "cancelled") == [(1, True), (2, False)]
 
 
+def test_a_store_made_anew_gets_all_updates_again(spark, awkward, out_dir):
+    expected = rows(streams.stream_contribution_upsert(spark, awkward, out_dir))
+    maintenance.create_contribution_store(Tables(spark, awkward).contributions, out_dir)
+    assert rows(streams.stream_contribution_upsert(spark, awkward, out_dir)) == expected
+
+
+def test_tables_without_their_offsets_are_not_resumed(spark, awkward, tmp_path, out_dir):
+    streams.stream_donor_fund_totals(spark, awkward, out_dir)
+    copy = shutil.copytree(out_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        streams.stream_donor_fund_totals(spark, awkward, str(copy))
+
+
 def test_a_stream_without_files_publishes_empty_tables(spark, tmp_path, out_dir):
     (tmp_path / "fund_contributions.parquet").mkdir()
     result = streams.stream_donor_fund_totals(spark, str(tmp_path), out_dir)
     assert result.isEmpty()
     assert "last_paid_date" in result.columns
+
+    first = {"donor_name": "Elan", "fiscal_year": 2026, "pooled_fund_id": 1, "pooled_fund_name": ""}
+    land(tmp_path, "fund_contributions", "first", [first])
+    assert streams.stream_donor_fund_totals(spark, str(tmp_path), out_dir).count() == 1
