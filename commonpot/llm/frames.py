@@ -13,6 +13,7 @@ from commonpot.storage import output_folder
 NO_ID = -(2**63)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A key outside this many heaviest ones holds less than a 50,000th of the rows.
 _SALTED_KEYS = 50_000
@@ -25,7 +26,13 @@ def whole_text(column: str = "text") -> Column:
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Keep only what an operator reads, so that other columns cannot clash with its own."""
+    """Keep only what an operator reads, so that other columns cannot clash with its own.
+
+    Unless the session has a limit of its own, this also limits Arrow batches to a few megabytes.
+    By default they hold 10,000 texts, in several copies outside the executor's heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        docs.sparkSession.conf.set(_BATCH_LIMIT, "4m")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)
 
 

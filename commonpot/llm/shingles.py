@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.llm.arrays import bounds_of, lists, mix, numbered, sorted_distinct, totals
-from commonpot.llm.frames import Scratch, row_key, whole_text
+from commonpot.llm.arrays import bounds_of, lists, mix, sorted_distinct, totals
+from commonpot.llm.frames import Scratch, row_key, texts
 from commonpot.llm.parcels import PARCELS, deal, of_kind, received
 from commonpot.llm.words import BETWEEN_BLANKS, Words, grams, text_blocks
 
@@ -26,7 +26,8 @@ from commonpot.llm.words import BETWEEN_BLANKS, Words, grams, text_blocks
 # A `slot` is a shingle's place among the distinct ones of its block of documents.
 _TOKEN_COUNT = np.dtype([("token", "i8"), ("block", "i8"), ("slot", "i4"), ("documents", "i4")])
 _FREQUENCY = np.dtype([("token", "i8"), ("slot", "i4"), ("documents", "i8")])
-_MEMBER = np.dtype([("slot", "i4")])
+# A set lists its slots as the `step` from the one before, which is a small number.
+_MEMBER = np.dtype([("step", "i4")])
 _SET = np.dtype([(field, "i8") for field in ("id", "text_hash", "size", "high", "low")])
 _PREFIXES = (
     "id long, text_hash long, size long, high long, low long, "
@@ -38,17 +39,17 @@ _BLOCK_BYTES = 4 << 20
 _POSTING_COST = 16
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the texts' distinct shingle hashes in order, each text's places in them, and bounds.
 
     A text with fewer than `width` words has them as its one shingle, unless it has none.
     """
-    words = Words.of(texts, BETWEEN_BLANKS)
+    words = Words.of(column, BETWEEN_BLANKS)
     missing = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], missing), 0)
     hashes, bounds = grams(padded, bounds_of(words.counts + missing), width)
     shingles, slots = np.unique(mix(hashes).view(np.int64), return_inverse=True)
-    firsts = np.arange(len(texts) + 1) << 32
+    firsts = np.arange(len(column) + 1) << 32
     members = sorted_distinct(np.repeat(firsts[:-1], np.diff(bounds)) | slots)
     return shingles, members & 0xFFFFFFFF, np.searchsorted(members, firsts)
 
@@ -86,7 +87,7 @@ def adaptive_prefixes(
     def choose(parcels: pa.Table) -> pa.Table:
         return _block_prefixes(parcels, threshold, max_matches)
 
-    rows = docs.select(row_key(), whole_text()).select("row.*", "text")
+    rows = texts(docs, row_key()).select("row.*", "text")
     # Words and their blanks take about six bytes, and never fewer than two.
     shingles = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -120,7 +121,7 @@ def _scanned_block(block: pa.RecordBatch, number: int, width: int, shards: int)
     return pa.concat_tables(
         [
             deal("counts", _TOKEN_COUNT, tokens // (2**48 // shards + 1), block=number, **counts),
-            deal("members", _MEMBER, number, slot=slots),
+            deal("members", _MEMBER, number, step=np.diff(slots, prepend=0)),
             deal("sets", _SET, number, size=np.diff(bounds), high=high, low=low, **rows),
         ]
     )
@@ -129,7 +130,7 @@ def _scanned_block(block: pa.RecordBatch, number: int, width: int, shards: int)
 def _shared_tokens(parcels: pa.Table) -> pa.Table:
     """Tell each block the document frequency of those of its tokens that are not unique."""
     counts = received(parcels, "counts", _TOKEN_COUNT)
-    tokens, place = numbered(counts["token"])
+    tokens, place = np.unique(counts["token"], return_inverse=True)
     documents = totals(place, counts["documents"], len(tokens))[place]
     is_shared = documents > 1
     token, block, slot = (counts[name][is_shared] for name in ("token", "block", "slot"))
@@ -138,7 +139,7 @@ def _shared_tokens(parcels: pa.Table) -> pa.Table:
 
 def _block_prefixes(parcels: pa.Table, threshold: Fraction, max_matches: int) -> pa.Table:
     sets, shared = received(parcels, "sets", _SET), received(parcels, "shared", _FREQUENCY)
-    slots = received(parcels, "members", _MEMBER)["slot"]
+    slots = np.cumsum(received(parcels, "members", _MEMBER)["step"])
     frequencies = np.ones(slots.max(initial=0) + 1, np.int64)
     tokens = np.zeros_like(frequencies)
     frequencies[shared["slot"]], tokens[shared["slot"]] = shared["documents"], shared["token"]
