@@ -1,82 +1,204 @@
-"""Themes in project titles and summaries, found by latent semantic analysis and k-means.
+"""Themes in project titles and summaries, found by spherical k-means over all their words.
 
-Principal components of the weighted words put texts with related wording close together even if
-they share no word. Clustering then iterates over a few numbers per project instead of its text.
+Every word is hashed to a bucket and weighted by how few projects have it, so stock phrases count
+for little and no word is dropped. A theme is the mean direction of its projects. Each pass assigns
+all projects and sums their vectors on the executors. The first centres come from texts chosen by
+their hash, and the sums are whole numbers, so the themes do not depend on partitioning.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonpot.functions.money import count_total, ratio, total
 from commonpot.models.features import TEXT_COLUMNS, with_words
-from commonpot.models.store import publish_model
+from commonpot.models.store import EVALUATION, PREDICTIONS
 from commonpot.operators.linking import FUND_ID
 from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import having
-from commonpot.sinks.releases import Release
+from commonpot.sinks.releases import Release, publishing
+
+# Tasks carry this module with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPIC_COUNT = 12
 WORDS_PER_LABEL = 8
-
-# Words in fewer projects than this share are names of places; those in more are stock phrases.
-RARE_SHARE = 0.005
-COMMON_SHARE = 0.1
-
-# The words' covariance matrix is decomposed on one machine, so its size is fixed.
-VOCABULARY_SIZE = 1024
-
-
-def train(
-    projects: DataFrame, topic_count: int = TOPIC_COUNT, common_share: float = COMMON_SHARE
-) -> PipelineModel | None:
-    """Learn the themes of the projects; there are none if their texts have no telling words."""
-    texts = with_words(projects.select(*TEXT_COLUMNS))
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="present",
-        minDF=RARE_SHARE,
-        maxDF=common_share,
-        vocabSize=VOCABULARY_SIZE,
-        binary=True,
-    ).fit(texts)
-    if not counter.vocabulary:
-        return None
-    corpus = checkpoint(counter.transform(texts).select("present"))
-    stages = [
-        IDF(inputCol="present", outputCol="weighted"),
-        PCA(k=min(topic_count, len(counter.vocabulary)), inputCol="weighted", outputCol="reduced"),
-        Normalizer(inputCol="reduced", outputCol="features"),
-    ]
-    reduction = Pipeline(stages=stages).fit(corpus)
-    directions = reduction.transform(corpus).select("features").where(_has_direction())
-    clusters = KMeans(k=topic_count, maxIter=10, seed=1).fit(checkpoint(directions))
-    return PipelineModel([counter, *reduction.stages, clusters])
-
-
-def score(model: PipelineModel | None, projects: DataFrame) -> DataFrame:
+CENTRES = "centres"
+
+BUCKETS = 1 << 18
+PASSES = 5
+
+# The first centres are the best of several clusterings of this many texts.
+_SEED_TEXTS = 2000
+_SEED_TRIALS = 2
+_SEED_PASSES = 30
+
+_SUM_UNIT = 2.0**-20
+
+
+@dataclass(frozen=True)
+class Themes:
+    """The `buckets` that occur, ascending; their `weights`; a row of `centres` for each theme."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    centres: np.ndarray
+    labels: tuple[str, ...] = ()
+
+    def vectors(self, texts: pa.ListArray) -> "_Vectors":
+        """Weight lists of buckets and scale them to length 1; unknown buckets are skipped."""
+        buckets, owners = texts.flatten().to_numpy(), np.arange(len(texts))
+        known = np.isin(buckets, self.buckets)
+        owners = np.repeat(owners, texts.value_lengths().to_numpy())[known]
+        places = np.searchsorted(self.buckets, buckets[known])
+        values = self.weights[places]
+        return _Vectors(owners, places, values / np.sqrt(np.bincount(owners, values**2))[owners])
+
+    def topic_no(self, buckets: str) -> Column:
+        """Number a text's nearest theme from 1, or give 0 if it has no known word."""
+
+        @F.arrow_udf("int")
+        def nearest_theme(texts: pa.Array) -> pa.Array:
+            vectors, numbers = self.vectors(texts), np.zeros(len(texts), np.int32)
+            numbers[vectors.owners] = vectors.nearest(self.centres) + 1
+            return pa.array(numbers)
+
+        return nearest_theme(buckets)
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """Sparse vectors: for each entry its text, its place among the buckets and its value."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """Give each entry the centre with which its text has the largest cosine."""
+        cosines = [np.bincount(self.owners, each[self.places] * self.values) for each in centres]
+        return np.argmax(cosines, axis=0)[self.owners]
+
+    def regrouped(self, themes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Move each text to the theme whose sum it lengthens most.
+
+        Unlike `nearest`, this does not count a text's own words in favour of where it already is,
+        which in a small theme would hold it there.
+        """
+        text_count = self.owners.max(initial=-1) + 1
+        current, gains = np.full(text_count, -1), []
+        current[self.owners] = themes
+        for theme, summed in enumerate(self.sums(themes, shape) * _SUM_UNIT):
+            sign = np.where(current == theme, -1, 1)
+            dots = np.bincount(self.owners, summed[self.places] * self.values)
+            length = np.sqrt((summed**2).sum())
+            changed = np.sqrt(np.maximum(length**2 + 2 * sign * dots + 1, 0))
+            gains.append(sign * (changed - length))
+        return np.argmax(gains, axis=0)[self.owners]
+
+    def sums(self, themes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Add up the entries by theme and bucket, in whole units."""
+        sums = np.zeros(shape[0] * shape[1], np.int64)
+        units = np.ceil(self.values / _SUM_UNIT).astype(np.int64)
+        np.add.at(sums, themes * shape[1] + self.places, units)
+        return sums.reshape(shape)
+
+
+def train(projects: DataFrame, topic_count: int = TOPIC_COUNT) -> Themes:
+    """Learn the themes of the projects. Those that no project is nearest to stay empty."""
+    corpus = checkpoint(_with_buckets(projects.select(*TEXT_COLUMNS)).select("words", "buckets"))
+    texts = corpus.select("buckets").where(F.size("buckets") > 0)
+    counts = texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    buckets, counts = (column.to_numpy() for column in counts.toArrow().sort_by("bucket").columns)
+    weights = np.log((texts.count() + 1) / counts)
+    themes = Themes(buckets, weights, np.zeros((topic_count, len(buckets))))
+    themes = replace(themes, centres=_first_centres(themes, texts))
+    for _ in range(PASSES):
+        before, themes = themes.centres, replace(themes, centres=_moved_centres(themes, texts))
+        if np.array_equal(before, themes.centres):
+            break
+    return replace(themes, labels=_labels(themes, corpus))
+
+
+def score(themes: Themes, projects: DataFrame) -> DataFrame:
     """Add each project's theme as `topic_no` and `topic_words`; 0 and empty if it has none."""
-    if model is None:
-        return projects.withColumns({"topic_no": F.lit(0), "topic_words": F.lit("")})
-    topic_no = F.when(_has_direction(), F.col("prediction") + 1).otherwise(0)
     return (
-        model.transform(with_words(projects))
-        .select(*projects.columns, topic_no.alias("topic_no"))
-        .withColumn("topic_words", F.lit(["", *describe(model)])[F.col("topic_no")])
+        _with_buckets(projects)
+        .select(*projects.columns, themes.topic_no("buckets").alias("topic_no"))
+        .withColumn("topic_words", F.lit(["", *themes.labels])[F.col("topic_no")])
     )
 
 
-def describe(model: PipelineModel) -> list[str]:
-    """Name each theme by the words that point most strongly towards its centre."""
-    counter, _, components, _, clusters = model.stages
-    vocabulary, loadings = counter.vocabulary, components.pc.toArray()
-    return [
-        ", ".join(vocabulary[word] for word in (-loadings @ centre).argsort()[:WORDS_PER_LABEL])
-        for centre in clusters.clusterCenters()
-    ]
+def _with_buckets(projects: DataFrame) -> DataFrame:
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)))
+    texts = with_words(projects).withColumn("words", F.array_distinct("words"))
+    return texts.withColumn("buckets", F.sort_array(F.array_distinct(hashed)))
+
+
+def _directions(sums: np.ndarray) -> np.ndarray:
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+
+
+def _first_centres(themes: Themes, texts: DataFrame) -> np.ndarray:
+    """Deal some texts out at random, let them settle, and keep the tightest of a few attempts."""
+    chosen = texts.distinct().orderBy(F.xxhash64("buckets"), "buckets").limit(_SEED_TEXTS)
+    vectors = themes.vectors(chosen.toArrow()["buckets"].combine_chunks())
+    shape = themes.centres.shape
+
+    def attempt(seed: int) -> np.ndarray:
+        draw = np.random.default_rng(seed)
+        dealt = draw.integers(shape[0], size=_SEED_TEXTS)[vectors.owners]
+        for _ in range(_SEED_PASSES):
+            # If all texts moved at once, similar ones would keep swapping places.
+            moves = draw.random(_SEED_TEXTS) < 2 / 3
+            dealt = np.where(moves[vectors.owners], vectors.regrouped(dealt, shape), dealt)
+        return vectors.sums(dealt, shape)
+
+    attempts = map(attempt, range(_SEED_TRIALS))
+    return _directions(max(attempts, key=lambda sums: np.linalg.norm(sums, axis=1).sum()))
+
+
+def _moved_centres(themes: Themes, texts: DataFrame) -> np.ndarray:
+    """Assign every text to its nearest centre, and average each centre's texts."""
+    shape = themes.centres.shape
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            vectors = themes.vectors(batch["buckets"])
+            sums += vectors.sums(vectors.nearest(themes.centres), shape)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "units": sums[sums != 0]})
+
+    cells = texts.mapInArrow(partial_sums, "cell long, units long").groupBy("cell").sum("units")
+    sums = np.zeros(shape, np.int64)
+    sums.put(*(column.to_numpy() for column in cells.toArrow().columns))
+    return _directions(sums)
+
+
+def _labels(themes: Themes, corpus: DataFrame) -> tuple[str, ...]:
+    """Name each theme by the words that many of its projects have and few others do."""
+    uses = (
+        corpus.withColumn("topic_no", themes.topic_no("buckets"))
+        .select("topic_no", F.explode("words").alias("word"))
+        .groupBy("topic_no", "word")
+        .count()
+    )
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    ranking = Window.partitionBy("topic_no").orderBy(F.desc("typical"), "word")
+    best = (
+        uses.withColumn("typical", F.col("count") * own_share**2)
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= WORDS_PER_LABEL)
+    )
+    words = sorted(best.select("place", "topic_no", "word").collect())
+    numbers = range(1, len(themes.centres) + 1)
+    return tuple(", ".join(word for _, of, word in words if of == number) for number in numbers)
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
@@ -98,12 +220,25 @@ def evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def publish(projects: DataFrame, folder: str) -> Release:
-    """Learn the themes of the projects and assign one to each of them."""
-    model = train(projects)
-    predictions = score(model, projects).select(
+    """Learn the themes of the projects, assign one to each, and publish both."""
+    themes = train(projects)
+    predictions = score(themes, projects).select(
         "chf_project_code", FUND_ID, "sector_name", "budget", "topic_no", "topic_words"
     )
-    return publish_model(model, predictions, evaluate, folder)
+    centres = {f"theme_{number}": centre for number, centre in enumerate(themes.centres, 1)}
+    model = pa.table({"bucket": themes.buckets, "weight": themes.weights, **centres})
+    with publishing(projects.sparkSession, folder) as draft:
+        draft.write_all({CENTRES: draft.spark.createDataFrame(model), PREDICTIONS: predictions})
+        draft.write(EVALUATION, evaluate(draft.table(PREDICTIONS)))
+        draft.details["labels"] = themes.labels
+    return draft
+
+
+def load(release: Release) -> Themes:
+    """Read published themes, to score later projects with."""
+    model = release.table(CENTRES).toArrow().sort_by("bucket")
+    buckets, weights, *centres = (column.to_numpy() for column in model.columns)
+    return Themes(buckets, weights, np.array(centres), tuple(release.details["labels"]))
 
 
 def topics_by_fund(predictions: DataFrame) -> DataFrame:
@@ -114,8 +249,3 @@ def topics_by_fund(predictions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("project_rows"), total("budget").alias("total_budget"))
         .withColumn("budget_share", ratio("total_budget", fund_budget))
     )
-
-
-def _has_direction() -> Column:
-    """Tell whether a text has any word of the vocabulary."""
-    return F.exists(vector_to_array(F.col("features")), lambda weight: weight != 0)

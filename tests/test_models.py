@@ -4,6 +4,7 @@ import math
 import random
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from statistics import fmean, median
 
 import pytest
@@ -100,25 +101,41 @@ def test_a_pledge_is_punctual_through_the_ninetieth_day(spark):
     assert outcomes == [False, True, True, True]
 
 
-def test_planted_themes_are_found_even_at_the_end_of_long_texts(spark):
-    themes = {
-        "Water": "wells pumps pipes tanks taps",
-        "Health": "clinics nurses vaccines wards doctors",
-        "School": "books desks teachers lessons exams",
-    }
+def planted_projects(sizes: dict[str, int], vocabulary: int, used: int) -> list[dict]:
+    """Invent projects whose long texts end in a few of their sector's own made-up words."""
     draw = random.Random(4)
-    records = [
+    endings = ["".join(letters) for letters in product("abcdefgh", repeat=3)][:vocabulary]
+    return [
         {
+            "chf_project_code": f"{sector} {number}",
             "sector_name": sector,
-            "project_summary": "a usual preamble " * 200 + " ".join(draw.sample(words.split(), 4)),
+            "project_summary": "a usual preamble " * 200
+            + " ".join(sector + ending for ending in draw.sample(endings, used)),
         }
-        for sector, words in list(themes.items()) * 100
+        for sector, size in sizes.items()
+        for number in range(size)
     ]
+
+
+@pytest.mark.parametrize(
+    ("water", "vocabulary", "used"),
+    [(100, 5, 4), (500, 5, 4), (100, 500, 40)],
+    ids=["even", "one large theme", "many telling words"],
+)
+def test_planted_themes_are_found_even_at_the_end_of_long_texts(spark, water, vocabulary, used):
+    records = planted_projects({"water": water, "health": 100, "school": 100}, vocabulary, used)
     projects = frame(spark, "fund_projects", [*records, {}])
-    scored = topics.score(topics.train(projects, topic_count=5, common_share=0.5), projects)
+    scored = topics.score(topics.train(projects), projects)
     assert topics.evaluate(scored).first().sector_purity > 0.95
     for sector, topic_no, label in set(rows(scored, "sector_name", "topic_no", "topic_words")):
-        assert label.split(", ")[0] in themes[sector].split() if sector else topic_no == 0
+        assert label.startswith(sector) if sector else topic_no == 0
+
+
+def test_themes_do_not_depend_on_partitioning(spark, sample):
+    projects = Tables(spark, sample).projects.where("allocation_year >= 2025")
+    one, other = (topics.train(projects.repartition(count)) for count in (17, 23))
+    assert one.labels == other.labels
+    assert one.centres.tolist() == other.centres.tolist()
 
 
 def test_themes_resemble_sectors_and_share_out_each_fund(spark, sample, out_dir):
@@ -126,7 +143,7 @@ def test_themes_resemble_sectors_and_share_out_each_fund(spark, sample, out_dir)
     assert evaluation(spark, out_dir).sector_purity > 0.45
     for _, share in rows(result.groupBy("pooled_fund_id").sum("budget_share")):
         assert share == pytest.approx(1)
-    labels = topics.describe(load_model(current_release(spark, out_dir)))
+    labels = topics.load(current_release(spark, out_dir)).labels
     assert len(labels) == topics.TOPIC_COUNT
     assert set(rows(result, "topic_no", "topic_words")) - {(0, "")} == set(enumerate(labels, 1))
 
