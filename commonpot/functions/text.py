@@ -36,7 +36,8 @@ def words(*texts: ColumnOrName) -> Column:
 
 def drop_parentheticals(name: ColumnOrName) -> Column:
     """Delete each one-line `(...)` and the white space before it: `A (x) B` gives `A B`."""
-    return F.regexp_replace(name, r"(?U)\s*\([^)\n]*\)", "")
+    # Runs of white space and unclosed parentheses are read once; the latter are put back.
+    return F.regexp_replace(name, r"(?U)(?<!\s)\s*+\([^)\n]*+\)|(\([^)\n]*[^)\s])", "$1")
 
 
 def before_parenthesis(name: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -29,6 +30,15 @@ def random_texts(pieces, count, longest=6):
     return {"".join(draw.choices(pieces, k=draw.randint(0, longest))) for _ in range(count)}
 
 
+def test_long_runs_of_blanks_and_parentheses_take_linear_time(spark):
+    blanks, unclosed = "a" + " " * 80_000 + "b", "( " * 80_000
+    expected = {blanks: blanks, f"{blanks} (x)": blanks, f"{unclosed}\n(x)": unclosed.rstrip()}
+    applied(spark, text.drop_parentheticals, ["warm (up)"])
+    start = time.perf_counter()
+    assert applied(spark, text.drop_parentheticals, expected) == expected
+    assert time.perf_counter() - start < 3
+
+
 def test_strip_removes_exactly_unicode_white_space(spark):
     characters = [chr(point) for point in range(1, 0x3100) if not 0x1C <= point <= 0x1F]
     padded = [f"{character}a{character}b{character}" for character in characters]
