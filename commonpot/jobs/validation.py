@@ -32,9 +32,9 @@ def validate_contributions(contributions: DataFrame, folder: str) -> Release:
     return _separate(quality.checked_contributions(contributions), folder)
 
 
-def validate_projects(projects: DataFrame, folder: str) -> Release:
+def validate_projects(projects: DataFrame, boundaries: DataFrame, folder: str) -> Release:
     """Publish each project either as `clean` or, with its reasons, in the `quarantine`."""
-    return _separate(quality.checked_projects(projects), folder)
+    return _separate(quality.checked_projects(projects, boundaries), folder)
 
 
 def _separate(checked: DataFrame, folder: str) -> Release:

@@ -12,10 +12,11 @@ from commonpot.operators.linking import FUND_ID, FUND_NAME, with_match_flag
 from commonpot.operators.names import with_base_country, with_country, with_map_name
 from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import donor_history, having
-from commonpot.operators.spatial import has_position
+from commonpot.operators.spatial import has_position, with_containing_names
 from commonpot.operators.totals import reconcile, stack
 from commonpot.operators.versions import CODE
 from commonpot.settings import COUNTRY_FUNDS
+from commonpot.sources.shapes import polygons
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,16 +51,29 @@ def checked_contributions(contributions: DataFrame) -> DataFrame:
     return _with_reasons(contributions, CODE, keys, rules)
 
 
-def checked_projects(projects: DataFrame) -> DataFrame:
-    """Add `reasons`, the rules that each project breaks; it is empty for a clean one."""
+def checked_projects(projects: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Add `reasons`, the rules that each project breaks; it is empty for a clean one.
+
+    A position is taken for swapped if it lies in no country, but would with its latitude and
+    longitude exchanged.
+    """
+    shapes = checkpoint(polygons(boundaries))
+    exchange = {"latitude": F.col("longitude"), "longitude": F.col("latitude")}
+    located = projects
+    for column in ("_countries", "_if_swapped"):
+        located = with_containing_names(located, shapes, column).withColumns(exchange)
+    is_inside, would_be = (F.zeroifnull(F.array_size(n)) > 0 for n in ("_countries", "_if_swapped"))
     has_coordinates = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     rules = {
         "no_budget": F.coalesce(F.col("budget") <= 0, F.lit(True)),
         "ends_before_start": F.col("end_date") < F.col("start_date"),
+        "missing_position": ~has_coordinates,
         "impossible_position": has_coordinates & ~has_position(),
+        "swapped_position": has_position() & ~is_inside & would_be,
     }
     keys = ("organization_name", "organization_type", "allocation_year", FUND_ID, FUND_NAME)
-    return _with_reasons(projects, "chf_project_code", keys, rules)
+    checked = _with_reasons(located, "chf_project_code", keys, rules)
+    return checked.select(*projects.columns, "reasons")
 
 
 def _with_reasons(

@@ -36,8 +36,8 @@ def contribution_validation(
 
 def project_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The projects that the reports and maps would drop, count twice or misplace, and why."""
-    projects = Tables(spark, data_dir).projects
-    release = validation.validate_projects(projects, output_folder(spark, out_dir))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    release = validation.validate_projects(tables.projects, tables.boundaries, folder)
     return release.table(QUARANTINE).select(
         "chf_project_code", "allocation_year", "pooled_fund_id", "budget", "reasons"
     )
