@@ -5,19 +5,21 @@ seen of each code. Withdrawals stay among the winners, so an older version that
 bring a record back. `fund_totals` moves by the difference that each merge makes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.functions.money import count_total, total
-from commonpot.operators.linking import FUND_ID, matching
-from commonpot.operators.scaling import broadcast_if_small, checkpoint
+from commonpot.operators.linking import FUND_ID
+from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import having, of_feed_year
 from commonpot.operators.totals import stack
 from commonpot.operators.versions import CODE, VERSION_ORDER, update_defect, winning_updates
 from commonpot.plans import changes
 from commonpot.schemas import UPDATES
 from commonpot.sinks.quarantine import QUARANTINE, append_entries
-from commonpot.sinks.releases import Draft, Release, publishing
+from commonpot.sinks.releases import Draft, Release, publishing, side_by_side
 from commonpot.sources import xml_feed
 from commonpot.sources.downloads import PROJECT, of_feed_or_unknown
 
@@ -33,12 +35,12 @@ def create_contribution_store(snapshot: DataFrame, folder: str) -> Release:
         *(F.lit(None).cast(data_type).alias(name) for name, data_type in UPDATES.items())
     )
     with publishing(snapshot.sparkSession, folder) as draft:
-        draft.write_all(
-            {
-                SNAPSHOT: snapshot,
-                WINNERS: no_updates,
-                FUND_TOTALS: _fund_totals(_signed(snapshot, 1)),
-            }
+        side_by_side(
+            draft.spark,
+            partial(draft.append, SNAPSHOT, snapshot, searched_by=[CODE]),
+            partial(draft.upsert, WINNERS, no_updates, [CODE], searched_by=[CODE]),
+            partial(draft.append, QUARANTINE, _unplaceable(no_updates), searched_by=["update_id"]),
+            partial(draft.write, FUND_TOTALS, _fund_totals(_signed(snapshot, 1))),
         )
     return draft
 
@@ -56,27 +58,39 @@ def merge_updates(updates: DataFrame, folder: str) -> Release:
 
 
 def apply_updates(store: Draft, updates: DataFrame) -> None:
-    """Merge updates into the next release of a store, setting aside those that cannot be placed."""
-    store.append(QUARANTINE, having(updates.withColumn("reason", update_defect()), "reason"))
-
-    accepted = checkpoint(_new_winners(store.table(WINNERS), updates))
+    """Merge updates into the next release of a store, reading only the codes that they name.
+
+    Updates that cannot be placed are set aside, each `update_id` once.
+    """
+    defective = checkpoint(_unplaceable(updates))
+    unseen = checkpoint(defective.join(store.search(QUARANTINE, defective), "update_id", "anti"))
+    if not unseen.isEmpty():
+        store.append(QUARANTINE, unseen)
+
+    accepted = checkpoint(_new_winners(store, updates))
+    if accepted.isEmpty():
+        return
     # A code's snapshot rows leave with its first winner, and each later winner replaces the last.
-    first_wins = broadcast_if_small(accepted.where(F.isnull("replaced")).select(CODE))
+    first_wins = accepted.where(F.isnull("replaced"))
     live = ~F.col("withdrawn")
     movements = stack(
         store.table(FUND_TOTALS),
         _signed(accepted.where(live), 1),
         _signed(accepted.select("replaced.*").where(live), -1),
-        _signed(matching(store.table(SNAPSHOT), first_wins), -1),
+        _signed(store.search(SNAPSHOT, first_wins), -1),
     )
     store.write(FUND_TOTALS, _fund_totals(movements))
     store.upsert(WINNERS, accepted.select(*UPDATES), [CODE])
 
 
-def _new_winners(winners: DataFrame, updates: DataFrame) -> DataFrame:
+def _unplaceable(updates: DataFrame) -> DataFrame:
+    return having(updates.select(*UPDATES, update_defect().alias("reason")), "reason").distinct()
+
+
+def _new_winners(store: Release, updates: DataFrame) -> DataFrame:
     """Keep each code's latest update if it beats the stored winner, added as `replaced`."""
     offered = checkpoint(winning_updates(updates))
-    standing = matching(winners, broadcast_if_small(offered.select(CODE))).select(
+    standing = store.search(WINNERS, offered).select(
         CODE, F.struct(*VERSION_ORDER).alias("to_beat"), F.struct(*UPDATES).alias("replaced")
     )
     is_later = F.isnull("to_beat") | (F.struct(*VERSION_ORDER) > F.col("to_beat"))

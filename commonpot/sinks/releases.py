@@ -8,7 +8,7 @@ manifest that says where each table lies::
     <output folder>/00000002-5f3a9c1e/<table>/part-*.parquet
 
 Readers follow the manifest with the highest number. A manifest may point into earlier folders, so
-amending a table writes only what changed. Nothing is ever deleted or overwritten here;
+amending a table writes only what changed. No table or manifest is ever deleted or overwritten;
 `unused_paths` tells a retention job what may go. An output folder has one writer at a time.
 """
 
@@ -17,18 +17,21 @@ import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from posixpath import basename
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from commonpot.operators.linking import matching
+from commonpot.operators.scaling import broadcast_if_small
 from commonpot.operators.totals import stack
 from commonpot.operators.versions import last_per_key
 from commonpot.sinks.csv_files import read_csv, write_csv
@@ -41,8 +44,15 @@ MANIFESTS = "releases"
 # How a release's folder and its manifest are named.
 _OWN_NAME = re.compile(r"\d{8}(-[0-9a-f]{8}|\.json)")
 
-# An upserted table is folded into one part when it has this many, which bounds the cost of reading.
-MAX_UPSERT_PARTS = 8
+# Names a recent manifest, so that finding the current one needs no listing.
+_HINT = "_recent"
+
+# When a table reaches this many parts, its newest ones are folded into one.
+MAX_PARTS = 8
+
+# A table that is searched by key is clustered by a hash of it, in this many buckets.
+BUCKETS = 4096
+_BUCKET = "key_bucket"
 
 
 @dataclass
@@ -54,12 +64,16 @@ class StoredTable:
         parts: The folders that hold its rows, oldest first, relative to the output folder.
         keys: If given, a row in a later part replaces the row with the same keys in earlier ones.
         file_format: `parquet` or `csv`.
+        searched_by: The columns by whose hash the rows are clustered, if any.
+        flat: Whether the names of subfolders are ignored instead of being read as columns.
     """
 
     schema: dict[str, Any]
     parts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     file_format: str = "parquet"
+    searched_by: list[str] = field(default_factory=list)
+    flat: bool = False
 
 
 @dataclass
@@ -80,14 +94,32 @@ class Release:
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name."""
-        paths, stored = self.paths(name), self.tables[name]
+        return self._read(name, self.paths(name))
+
+    def search(self, name: str, stored_keys: DataFrame) -> DataFrame:
+        """Read the rows with the given keys, skipping the row groups of all other buckets."""
+        columns = self.tables[name].searched_by
+        keys = stored_keys.select(*columns)
+        buckets = [str(bucket) for (bucket,) in keys.select(_bucket(columns)).distinct().collect()]
+        touched = f"{_BUCKET} IN ({', '.join(buckets)})" if buckets else "false"
+        return matching(self._read(name, self.paths(name), touched), broadcast_if_small(keys))
+
+    def _read(self, name: str, paths: Sequence[str], condition: str = "true") -> DataFrame:
+        stored = self.tables[name]
         schema = StructType.fromJson(stored.schema)
         if stored.file_format == "csv":
             return read_csv(self.spark, paths, schema)
-        reader = self.spark.read.schema(schema)
+        columns = [f"`{column}`" for column in schema.names]
+        reader = self.spark.read.option("recursiveFileLookup", stored.flat).schema(
+            schema.add(_BUCKET, "integer") if stored.searched_by else schema
+        )
+
+        def scan(*folders: str) -> DataFrame:
+            return reader.parquet(*folders).where(condition).selectExpr(*columns)
+
         if not stored.keys or len(paths) == 1:
-            return reader.parquet(*paths)
-        parts = (reader.parquet(path).withColumn("_part", F.lit(n)) for n, path in enumerate(paths))
+            return scan(*paths)
+        parts = (scan(path).withColumn("_part", F.lit(n)) for n, path in enumerate(paths))
         return last_per_key(stack(*parts), stored.keys, ["_part"]).drop("_part")
 
 
@@ -115,33 +147,44 @@ class Draft(Release):
             rows.schema.jsonValue(), [self._part(name)], file_format="csv"
         )
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return just these as read back."""
-        return self._add_part(name, self._write_part(name, rows), rows.schema)
+    def append(self, name: str, rows: DataFrame, searched_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, and return just these as read back.
+
+        A new table is laid out for `search` by the columns `searched_by`.
+        """
+        return self.upsert(name, rows, (), searched_by)
+
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], searched_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like `append`, for at most one row per key, which replaces the stored row of that key."""
+        empty = StoredTable(rows.schema.jsonValue(), keys=[*keys], searched_by=[*searched_by])
+        stored = self.tables.setdefault(name, empty)
+        return self._add_part(name, self._write_part(name, _clustered(rows, stored.searched_by)))
 
     def append_routed(
-        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        route: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: Sequence[str] = (),
     ) -> dict[str, DataFrame]:
         """Add each row to the table that `route` names for it, computing the rows only once.
 
-        `columns` lists the columns of each table. Returns each table's new rows as read back.
+        `columns` lists the columns of each table. New tables that have the columns `partition_by`
+        are partitioned by them. Returns each table's new rows as read back.
         """
-        part = self._write_part(next(iter(columns)), rows.withColumn("table", route), ["table"])
+        routed = rows.withColumn("table", route)
+        part = self._write_part(next(iter(columns)), routed, ["table", *partition_by])
         added = {}
         for name, kept in columns.items():
             Folder(self.spark, f"{self.folder}/{part}/table={name}").create()
             schema = StructType([rows.schema[column] for column in kept])
-            added[name] = self._add_part(name, f"{part}/table={name}", schema)
+            is_flat = not set(partition_by).issubset(kept)
+            self.tables.setdefault(name, StoredTable(schema.jsonValue(), flat=is_flat))
+            added[name] = self._add_part(name, f"{part}/table={name}")
         return added
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, at most one per key, replacing the table's rows with the same keys."""
-        self.append(name, rows)
-        stored = self.tables[name]
-        stored.keys = list(keys)
-        if len(stored.parts) >= MAX_UPSERT_PARTS:
-            stored.parts = [self._write_part(f"{name}-folded", self.table(name))]
-
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> int:
         """Replace the table's rows for each value of `column` that occurs in `rows`.
 
@@ -167,7 +210,10 @@ class Draft(Release):
         """Make the draft the folder's current release."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
         manifest = json.dumps({"details": self.details, "tables": tables}, indent=1)
-        _manifests(self.spark, self.folder).add_text(f"{self.number:08d}.json", manifest)
+        manifests = _manifests(self.spark, self.folder)
+        manifests.add_text(f"{self.number:08d}.json", manifest)
+        if self.number > 1:
+            manifests.replace_text(_HINT, str(self.number))
         _log.info("Published release %d of %s: %s", self.number, self.folder, sorted(self.tables))
 
     def _part(self, name: str) -> str:
@@ -177,20 +223,55 @@ class Draft(Release):
         rows.write.partitionBy(*partition_by).parquet(self.reserve(name))
         return self._part(name)
 
-    def _add_part(self, name: str, part: str, schema: StructType) -> DataFrame:
-        self.tables.setdefault(name, StoredTable(schema.jsonValue())).parts.append(part)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+    def _add_part(self, name: str, part: str) -> DataFrame:
+        self.tables[name].parts.append(part)
+        if len(self.tables[name].parts) >= MAX_PARTS:
+            self._fold_newest(name)
+        return self._read(name, [f"{self.folder}/{part}"])
+
+    def _fold_newest(self, name: str) -> None:
+        """Fold back to the first part that outweighs all newer ones, which is thus left alone."""
+        stored, paths = self.tables[name], self.paths(name)
+        sizes = [Folder(self.spark, path).size() for path in paths]
+        first = len(paths) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        folded = _clustered(self._read(name, paths[first:]).hint("rebalance"), stored.searched_by)
+        stored.parts[first:] = [self._write_part(f"{name}-folded", folded)]
+
+
+def _bucket(columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
+
+
+def _clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each bucket's rows together; rebalancing spreads a hot one over several tasks."""
+    if not columns:
+        return rows
+    bucketed = rows.withColumn(_BUCKET, _bucket(columns))
+    return bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
 
 
 def find_release(spark: SparkSession, folder: str) -> Release | None:
     """Open a folder's current release, if it has one."""
     manifests = _manifests(spark, folder)
-    names = manifests.names()
-    if not names:
+    number = _highest_number(manifests)
+    if not number:
         return None
-    manifest = json.loads(manifests.read_text(names[-1]))
+    manifest = json.loads(manifests.read_text(f"{number:08d}.json"))
     tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-    return Release(spark, folder, int(names[-1].removesuffix(".json")), tables, manifest["details"])
+    return Release(spark, folder, number, tables, manifest["details"])
+
+
+def _highest_number(manifests: Folder) -> int:
+    """Count up from the hint; list the folder only if that is missing or being rewritten."""
+    with suppress(Py4JJavaError, ValueError):
+        number = int(manifests.read_text(_HINT)) if manifests.has_file(_HINT) else 0
+        if manifests.has_file(f"{number:08d}.json"):
+            while manifests.has_file(f"{number + 1:08d}.json"):
+                number += 1
+            return number
+    return max((int(name.removesuffix(".json")) for name in manifests.names()), default=0)
 
 
 def current_release(spark: SparkSession, folder: str) -> Release:

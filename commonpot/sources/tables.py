@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from commonpot import schemas
+from commonpot.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -20,16 +21,20 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """Read a table. Declaring its schema spares a job that would look at the files first."""
-        schema = schemas.ddl(schemas.BY_TABLE[table])
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        columns = schemas.BY_TABLE[table]
+        reader = self.spark.read.schema(schemas.ddl(columns))
+        return reader.parquet(self.path(table)).selectExpr(*columns)
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """Read a table's files as they land, a bounded number at a time."""
-        # A stream takes a folder or a pattern but no single file; the braces make it a pattern.
+        # A stream takes no single file, so braces make it a pattern. That would hide the partitions
+        # of a folder.
+        is_file = Folder(self.spark, self.folder).has_file(f"{table}.parquet")
         return (
             self.spark.readStream.schema(schemas.ddl(schemas.BY_TABLE[table]))
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(self.path(f"{{{table}}}"))
+            .parquet(self.path(f"{{{table}}}" if is_file else table))
+            .select(*schemas.BY_TABLE[table])
         )
 
     @property

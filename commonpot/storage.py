@@ -1,7 +1,7 @@
 """Folders on the cluster's file system: the shared scratch area and small control files.
 
 Everything goes through Hadoop's file system API, so a path may name any store that Spark can
-write to. Nothing here deletes or overwrites a file.
+write to. Nothing here deletes a file, and only the `replace_` methods overwrite one.
 """
 
 import tempfile
@@ -53,6 +53,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_file(self, name: str) -> bool:
+        """Tell whether an entry exists and is a file."""
+        return self._files.isFile(self._child(name))
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -68,13 +72,32 @@ class Folder:
             FileExistsError: The name is taken.
         """
         pending, target = self._child(f"_pending-{uuid4().hex}"), self._child(name)
-        stream = self._files.create(pending, False)
+        self._write(pending, text)
+        if self._files.exists(target) or not self._files.rename(pending, target):
+            raise FileExistsError(target.toString())
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small file in place of any that has the name."""
+        self._write(self._child(name), text)
+
+    def replace_with_copy(self, name: str, source: "Folder", source_name: str) -> None:
+        """Copy a file from another folder in place of any that has the name."""
+        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
+            source._files.open(source._child(source_name)),
+            self._files.create(self._child(name), True),
+            self._files.getConf(),
+        )
+
+    def size(self) -> int:
+        """Count the bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def _write(self, path, text: str) -> None:
+        stream = self._files.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(pending, target):
-            raise FileExistsError(target.toString())
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from commonpot.functions.money import total
 from commonpot.functions.text import strip
+from commonpot.operators.linking import matching
+from commonpot.operators.scaling import broadcast_if_small, checkpoint
 from commonpot.operators.selection import having
 from commonpot.sinks.quarantine import append_entries
 from commonpot.sinks.releases import Draft
@@ -15,6 +17,7 @@ from commonpot.streaming.totals import accumulate
 
 RECORDS = "records"
 DONOR_TOTALS = "donor_totals"
+SEEN_FILES = "seen_files"
 
 _KEYS = ("contribution_year", "donor")
 _AMOUNTS = {
@@ -27,11 +30,24 @@ _AMOUNTS = {
 
 def global_feed_ingest(xml_downloads: DataFrame, folder: str) -> StreamJob:
     """Append each file's flat `records` once, quarantine bad files, and keep `donor_totals`."""
-    files = of_feed_or_unknown(xml_downloads, CONTRIBUTION).dropDuplicates(["file_id"])
-    return StreamJob(files, _load_files, folder)
+    return StreamJob(of_feed_or_unknown(xml_downloads, CONTRIBUTION), _load_files, folder)
+
+
+def _new_files(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Pick the files not seen before by their ids; only a batch's own repeats are shuffled."""
+    ids = checkpoint(batch.groupBy("file_id").agg(F.count("*").alias("deliveries")))
+    if SEEN_FILES in draft.tables:
+        ids = checkpoint(ids.join(draft.search(SEEN_FILES, ids), "file_id", "left_anti"))
+    draft.append(SEEN_FILES, ids.select("file_id"), searched_by=["file_id"])
+    single, repeated = (
+        matching(batch, broadcast_if_small(ids.where(how_often).select("file_id")))
+        for how_often in ("deliveries = 1", "deliveries > 1")
+    )
+    return single.union(repeated.dropDuplicates(["file_id"]))
 
 
-def _load_files(draft: Draft, files: DataFrame) -> None:
+def _load_files(draft: Draft, batch: DataFrame) -> None:
+    files = _new_files(draft, batch)
     records = append_entries(draft, RECORDS, xml_feed.contribution_entries(files))
     totals = (
         having(records.withColumn("donor", strip("donor")), *_KEYS)

@@ -2,14 +2,15 @@
 
 A stream-stream join would hold every project in state for good, the largest fund's in one task.
 Here only the projects that come before their support are set aside, in a table, and each is picked
-up by the one batch that first sees the donor's money for its fund and year.
+up by the one batch that first sees the donor's money for its fund and year. That batch searches
+the table for those funds alone, and no other batch reads it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.operators.linking import FUND_ID, distinct_keys, matching, with_match_flag
-from commonpot.operators.scaling import lookup
+from commonpot.operators.linking import FUND_ID, distinct_keys, with_match_flag
+from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import donor_history, having
 from commonpot.operators.totals import stack
 from commonpot.sinks.releases import Draft
@@ -38,13 +39,11 @@ def _link_batch(draft: Draft, batch: DataFrame) -> None:
     funds = distinct_keys(batch.where(~F.col("is_project")), *_LINK)
     known = draft.table(SUPPORT) if SUPPORT in draft.tables else funds.limit(0)
     supported = draft.write(SUPPORT, stack(known, funds).distinct())
-    newly_supported = supported.subtract(known)
+    newly_supported = checkpoint(supported.subtract(known))
 
     candidates = batch.where(F.col("is_project")).select(*_PROJECT_COLUMNS)
     if EARLY in draft.tables and not newly_supported.isEmpty():
-        candidates = stack(candidates, matching(draft.table(EARLY), lookup(newly_supported)))
-    draft.append_routed(
-        with_match_flag(candidates, supported, _LINK, "supported"),
-        F.when(F.col("supported"), MATCHED).otherwise(EARLY),
-        {MATCHED: _PROJECT_COLUMNS, EARLY: _PROJECT_COLUMNS},
-    )
+        candidates = stack(candidates, draft.search(EARLY, newly_supported))
+    flagged = checkpoint(with_match_flag(candidates, supported, _LINK, "supported"))
+    draft.append(MATCHED, flagged.where(F.col("supported")).drop("supported"))
+    draft.append(EARLY, flagged.where(~F.col("supported")).drop("supported"), searched_by=_LINK)

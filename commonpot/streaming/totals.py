@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.operators.linking import FUND_ID, FUND_NAME, matching
-from commonpot.operators.scaling import broadcast_if_small, checkpoint
+from commonpot.operators.linking import FUND_ID, FUND_NAME
+from commonpot.operators.scaling import checkpoint
 from commonpot.operators.selection import having, with_donor
 from commonpot.operators.totals import funding_measures, stack
 from commonpot.sinks.releases import Draft
@@ -51,10 +51,10 @@ def accumulate(
     """Merge one batch's totals into a table, with one aggregate per measure to `combine` them."""
     if name in draft.tables:
         increments = checkpoint(increments)
-        touched = matching(draft.table(name), broadcast_if_small(increments.select(*keys)))
+        touched = draft.search(name, increments)
         merged = (aggregate(measure).alias(measure) for measure, aggregate in combine.items())
         increments = stack(touched, increments).groupBy(*keys).agg(*merged)
-    draft.upsert(name, increments, keys)
+    draft.upsert(name, increments, keys, searched_by=keys)
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.jobs import maintenance
-from commonpot.operators.linking import matching
-from commonpot.operators.scaling import lookup
+from commonpot.operators.scaling import broadcast_if_small, checkpoint
 from commonpot.operators.totals import stack
 from commonpot.operators.versions import CODE, VERSION_ORDER, last_per_key, usable_updates
 from commonpot.plans import changes
@@ -40,25 +39,26 @@ def standing_events(release: Release) -> DataFrame:
 
 
 def _revise_events(draft: Draft, batch: DataFrame) -> None:
-    arrived = draft.append(VERSIONS, batch)
+    arrived = draft.append(VERSIONS, batch, searched_by=[CODE])
     if EVENTS in draft.tables:
-        revisions = _revisions(arrived, draft.table(VERSIONS), standing_events(draft))
+        revisions = _revisions(arrived, draft)
     else:
         revisions = changes.settlement_events(arrived).withColumn("cancelled", F.lit(False))
-    draft.upsert(EVENTS, revisions, [CODE, "update_id"])
+    draft.upsert(EVENTS, revisions, [CODE, "update_id"], searched_by=[CODE])
 
 
-def _revisions(arrived: DataFrame, versions: DataFrame, standing: DataFrame) -> DataFrame:
+def _revisions(arrived: DataFrame, store: Release) -> DataFrame:
     """Work out each touched code's events from its earliest new version on, and keep the changes.
 
     Of the versions before that point only the last matters, so the others never reach a shuffle.
     """
     order = F.struct(*VERSION_ORDER)
-    touched = lookup(arrived.groupBy(CODE).agg(F.min(order).alias("since")))
+    codes = checkpoint(arrived.groupBy(CODE).agg(F.min(order).alias("since")))
+    touched, versions = broadcast_if_small(codes), store.search(VERSIONS, codes)
     affected = order >= F.col("since")
     slotted = versions.join(touched, CODE).withColumn("slot", F.when(affected, F.col("update_id")))
     events = changes.settlement_events(last_per_key(slotted, [CODE, "slot"], VERSION_ORDER))
-    earlier = matching(standing, touched.select(CODE))
+    earlier = store.search(EVENTS, codes).where(~F.col("cancelled")).drop("cancelled")
     return (
         stack(events.withColumn("is_old", F.lit(False)), earlier.withColumn("is_old", F.lit(True)))
         .join(touched, CODE)

@@ -20,7 +20,7 @@ def tables(spark, awkward):
 
 
 def state_of(store):
-    return rows(maintenance.stored_contributions(store)), rows(store.table(maintenance.FUND_TOTALS))
+    return {name: rows(store.table(name)) for name in store.tables}
 
 
 def test_merges_may_repeat_and_come_in_any_order(tables, out_dir):
@@ -33,7 +33,8 @@ def test_merges_may_repeat_and_come_in_any_order(tables, out_dir):
     assert state_of(piecemeal) == state_of(once)
 
     unplaceable = tables.updates.where("contribution_code IS NULL OR changed_at IS NULL")
-    assert rows(once.table(QUARANTINE).drop("reason")) == rows(unplaceable)
+    assert rows(once.table(QUARANTINE).drop("reason")) == rows(unplaceable.distinct())
+    assert maintenance.merge_updates(tables.updates, f"{out_dir}/once").tables == once.tables
 
 
 def test_an_interrupted_merge_leaves_the_store_as_it_was(spark, tables, out_dir):

@@ -14,7 +14,7 @@ from commonpot.jobs import exports, reports
 from commonpot.queries import funding
 from commonpot.settings import DEFAULT_SCOPE
 from commonpot.sinks.releases import (
-    MAX_UPSERT_PARTS,
+    MAX_PARTS,
     current_release,
     publish_table,
     publishing,
@@ -22,6 +22,7 @@ from commonpot.sinks.releases import (
     unused_paths,
 )
 from commonpot.sinks.slices import write_slices
+from commonpot.storage import Folder
 from tests.helpers import frame, rows
 
 
@@ -85,7 +86,7 @@ def test_the_second_of_two_overlapping_writers_is_refused(spark, out_dir):
 
 def test_upserts_keep_the_latest_row_and_are_folded(spark, out_dir):
     expected = {}
-    for step in range(MAX_UPSERT_PARTS + 2):
+    for step in range(MAX_PARTS + 2):
         changed = {step % 3: step, 100 + step: None}
         expected |= changed
         with publishing(spark, out_dir, amend=True) as draft:
@@ -93,7 +94,24 @@ def test_upserts_keep_the_latest_row_and_are_folded(spark, out_dir):
             draft.upsert("values", table, ["key"])
     release = current_release(spark, out_dir)
     assert rows(release.table("values")) == sorted(expected.items())
-    assert len(release.paths("values")) < MAX_UPSERT_PARTS
+    assert len(release.paths("values")) < MAX_PARTS
+
+
+def test_a_search_skips_the_row_groups_of_other_keys(spark, out_dir):
+    with publishing(spark, out_dir) as draft:
+        draft.append("numbers", spark.range(200_000), searched_by=["id"])
+    found = draft.search("numbers", spark.range(77, 78))
+    assert found.collect() == [(77,)]
+    stage = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert stage.collectLeaves().head().metrics().apply("numOutputRows").value() < 50_000
+
+
+@pytest.mark.parametrize("hint", ["1", "", "9"])
+def test_a_stale_or_damaged_hint_still_leads_to_the_current_release(spark, out_dir, hint):
+    for _ in range(3):
+        start_draft(spark, out_dir).publish()
+    Folder(spark, f"{out_dir}/releases").replace_text("_recent", hint)
+    assert current_release(spark, out_dir).number == 3
 
 
 def test_csv_reads_back_without_loss_in_spark_and_outside(spark, out_dir):

@@ -4,17 +4,20 @@ import random
 import shutil
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from commonpot.jobs import maintenance
 from commonpot.queries import streams
 from commonpot.sinks.quarantine import QUARANTINE
-from commonpot.sinks.releases import Draft, current_release
+from commonpot.sinks.releases import MAX_PARTS, Draft, current_release, publishing
 from commonpot.sources.tables import Tables
 from commonpot.streaming import feeds, totals, versions
-from tests.helpers import land, rows, stored, write_tables
+from tests.helpers import arrow_table, land, rows, stored, write_tables
 
 # Each query with the tables that it streams, and the stored tables to compare besides its result.
 STREAMS = [
@@ -65,6 +68,40 @@ def test_shuffled_input_with_stops(spark, awkward, tmp_path, query, streamed, al
         assert rows(found) == rows(wanted)
 
 
+@pytest.mark.parametrize(("query", "streamed"), [stream[:2] for stream in STREAMS])
+def test_partitioned_tables_with_a_year_that_lands_later(spark, awkward, tmp_path, query, streamed):
+    landing, out_dir = tmp_path / "landing", str(tmp_path / "out")
+    if "fund_contributions" not in streamed:
+        snapshot = "fund_contributions.parquet"
+        shutil.copytree(f"{awkward}/{snapshot}", landing / snapshot)
+    for is_late in (False, True):
+        for table in streamed:
+            records = stored(awkward, table)
+            (year,) = (column for column in records[0] if column.endswith("_year"))
+            landed = (record for record in records if (record[year] == 2026) == is_late)
+            pq.write_to_dataset(arrow_table(table, landed), landing / f"{table}.parquet", [year])
+        result = query(spark, str(landing), out_dir=out_dir)
+    assert rows(result) == rows(query(spark, awkward))
+
+
+def test_many_small_batches_leave_few_parts_and_the_large_one_alone(spark, out_dir):
+    def add(start: int, end: int) -> Draft:
+        increments = spark.range(start, end, numPartitions=1).selectExpr("id", "1L AS seen")
+        with publishing(spark, out_dir, amend=True) as draft:
+            draft.append("log", increments)
+            totals.accumulate(draft, "totals", increments, ["id"], {"seen": F.sum})
+        return draft
+
+    first = add(0, 100_000)
+    for number in range(30):
+        latest = add(number % 3, number % 3 + 1)
+        for name, table in latest.tables.items():
+            assert len(table.parts) < MAX_PARTS and table.parts[0] == first.tables[name].parts[0]
+    assert Path(out_dir, "releases", "00000031.json").stat().st_size < 2000
+    assert rows(latest.table("totals").where("seen > 1")) == [(0, 11), (1, 11), (2, 11)]
+    assert (latest.table("log").count(), latest.table("totals").count()) == (100_030, 100_000)
+
+
 def test_a_running_stream_counts_redeliveries_once(spark, awkward, tmp_path, out_dir):
     landing = write_tables(tmp_path / "landing")
     updates = Tables(spark, landing).stream("contribution_updates", files_per_batch=1)
