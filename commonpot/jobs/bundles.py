@@ -37,6 +37,8 @@ FUNDING_CONTRIBUTIONS = "RAW_CBPF_Contribution"
 GLOBAL_CONTRIBUTIONS = "02_RAW_CERF_Contributions"
 GLOBAL_PROJECTS = "03_RAW_CERF_Projects"
 
+_YEARS = frozenset({"allocation_year", "fiscal_year"})
+
 # A bundle's tables in reading order: by name, the rows and the column that their total is of.
 _Series = Mapping[str, tuple[DataFrame, str | None]]
 
@@ -165,7 +167,11 @@ def _csv_entries(downloads: DataFrame, time_formats: Sequence[str]) -> tuple[Dat
 
 
 def _load(draft: Draft, raw_tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    loads = (partial(append_entries, draft, name, entries) for name, entries in raw_tables.items())
+    """Write the raw tables; those that span many years get a folder for each."""
+    loads = (
+        partial(append_entries, draft, name, entries, sorted(_YEARS.intersection(entries.columns)))
+        for name, entries in raw_tables.items()
+    )
     return side_by_side(draft.spark, *loads)
 
 

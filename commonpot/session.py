@@ -26,8 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Keep one sketch per fund and year in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Write records and quarantine side by side instead of sorting them apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Write the years of a feed and its quarantine side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Streams remember every key for good, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
