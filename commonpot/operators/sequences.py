@@ -2,8 +2,8 @@
 
 A window partitioned by a key sends all its rows to one task, which stalls when the key is hot.
 Here rows are cut into blocks of similar size along (key, order), so a hot key spans many blocks.
-Each block is windowed on its own. The same window over one summary row per key and block then
-supplies what a row cannot see in its own block.
+Each block is windowed on its own. Only a block's first and last key can continue elsewhere; the
+same window over one summary row for each of them supplies what a row cannot see in its own block.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,14 +11,19 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from commonpot.operators.linking import distinct_keys
 from commonpot.operators.scaling import checkpoint, lookup
 from commonpot.operators.selection import having
-from commonpot.operators.totals import stack
 
 _BLOCK = "_block"
 
+# An as-of join starts with periods of about a day, in microseconds, and shortens them until no key
+# has more events than this in one.
+_LONGEST_PERIOD = 64**6
+EVENTS_PER_PERIOD = 256
+
 
 @dataclass(frozen=True)
 class Look:
@@ -72,12 +77,16 @@ class Sequences:
     blocks: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    edge_keys: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Cut the rows into blocks. Spark picks the cuts by sampling, so they are stored."""
         ranged = rows.repartitionByRange(*keys, *order)
-        return cls(checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id())), keys, order)
+        blocks = checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        ends = F.array(F.min(F.struct(*keys)), F.max(F.struct(*keys))).alias("ends")
+        edge_keys = blocks.groupBy(_BLOCK).agg(ends).select(F.explode("ends").alias("_key"))
+        return cls(blocks, keys, order, checkpoint(edge_keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -85,8 +94,8 @@ class Sequences:
         return self.blocks.drop(_BLOCK)
 
     def where(self, condition: Column) -> "Sequences":
-        """Drop rows, so that later looks skip them."""
-        return replace(self, blocks=self.blocks.where(condition))
+        """Drop rows, so that later looks skip them. The rest is stored; a look reads it twice."""
+        return replace(self, blocks=checkpoint(self.blocks.where(condition)))
 
     def look(self, **looks: Look) -> "Sequences":
         """Add one column per look."""
@@ -94,7 +103,7 @@ class Sequences:
         within = self.blocks.withColumns(
             {name: look.over(look.value, block) for name, look in looks.items()}
         ).withColumn("_key", F.struct(*self.keys))
-        # Only a block's first and last key can continue elsewhere: at most two rows per block.
+        # This side has at most two rows per block.
         joined = within.join(F.broadcast(self._across_blocks(looks)), ["_key", _BLOCK], "left")
         merged = (
             look.merge(F.col(name), F.col(f"_across.{name}")).alias(name)
@@ -105,7 +114,9 @@ class Sequences:
     def _across_blocks(self, looks: dict[str, Look]) -> DataFrame:
         """For the keys that span several blocks, find what each block needs from the others."""
         order = F.struct(*self.order)
-        summaries = self.blocks.groupBy(*self.keys, _BLOCK).agg(
+        is_edge = F.struct(*self.keys) == F.col("_key")
+        at_edges = self.blocks.join(F.broadcast(self.edge_keys), is_edge, "left_semi")
+        summaries = at_edges.groupBy(*self.keys, _BLOCK).agg(
             *(look.summarize(look.value, order).alias(name) for name, look in looks.items())
         )
         key = Window.partitionBy(*self.keys)
@@ -125,25 +136,51 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each row the columns of its key's latest event at or before the row's time.
 
-    `events` has at most one row per key and time. Rows without such an event get nulls. Only the
-    distinct times of the rows are put in order; the rows themselves meet the answer in an
-    equi-join.
+    `events` has at most one row per key and time; times are integers or timestamps without zone.
+    Rows without such an event get nulls. Only periods of time are put in order. Each lists its few
+    events after the last earlier one, and the rows meet their period's list in one equi-join.
     """
     added = [column for column in events.columns if column != key]
-    happenings = having(events, key, event_time).select(
-        key,
-        F.col(event_time).alias(row_time),
-        F.lit(False).alias("_asked"),
-        F.struct(*added).alias("_event"),
+    event = F.struct(F.col(event_time).alias("_time"), *added)
+    timed = checkpoint(
+        having(events, key, event_time).select(
+            key, _ticks(events, event_time).alias("_ticks"), event.alias("_event")
+        )
+    )
+    length = _LONGEST_PERIOD
+
+    def period(ticks: Column) -> Column:
+        return (ticks - F.pmod(ticks, F.lit(length))).alias("_period")
+
+    def is_crowded() -> bool:
+        sizes = timed.groupBy(key, period(F.col("_ticks"))).count()
+        return not sizes.where(F.col("count") > EVENTS_PER_PERIOD).isEmpty()
+
+    while length > 1 and is_crowded():
+        length //= 64
+    placed = rows.withColumn("_period", period(_ticks(rows, row_time)))
+    periods = (
+        timed.groupBy(key, period(F.col("_ticks")))
+        .agg(F.collect_list("_event").alias("_events"))
+        .join(distinct_keys(placed, key, "_period"), [key, "_period"], "full")
     )
-    questions = distinct_keys(rows, key, row_time).withColumn("_asked", F.lit(True))
-    timeline = Sequences.of(stack(happenings, questions), [key], [row_time, "_asked"])
-    answers = (
-        timeline.look(_latest=previous(F.col("_event")))
-        .rows.where(F.col("_asked") & F.col("_latest").isNotNull())
-        .select(key, row_time, "_latest.*")
+    timeline = Sequences.of(periods, [key], ["_period"])
+    in_force = F.array_append(F.coalesce("_events", F.array()), F.col("_before")).alias("_events")
+    lists = timeline.look(_before=previous(F.array_max("_events"))).rows
+    latest = F.array_max(F.filter("_events", lambda each: each["_time"] <= F.col(row_time)))
+    return (
+        placed.join(lookup(lists.select(key, "_period", in_force)), [key, "_period"], "left")
+        .withColumn("_latest", latest)
+        .select(*rows.columns, *(F.col("_latest")[column].alias(column) for column in added))
     )
-    return rows.join(lookup(answers), [key, row_time], "left").select(*rows.columns, *added)
+
+
+def _ticks(table: DataFrame, time: str) -> Column:
+    """Number times in their order, whatever the session's zone."""
+    if not isinstance(table.schema[time].dataType, TimestampNTZType):
+        return F.col(time).cast("bigint")
+    seconds = (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def with_rank(stored: DataFrame, key: str, measure: str, column: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Contributions over successive versions: the current rows, their history and what moved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commonpot import schemas
-from commonpot.functions.money import total
+from commonpot.functions.money import or_zero, total
+from commonpot.operators.layout import numbered
 from commonpot.operators.linking import FUND_ID, distinct_keys, with_match_flag
 from commonpot.operators.scaling import lookup
-from commonpot.operators.selection import having, with_donor
+from commonpot.operators.selection import donor_rows, having, is_donor, with_donor
 from commonpot.operators.sequences import Sequences, following, previous, sum_before
 from commonpot.operators.totals import stack
 from commonpot.operators.versions import CODE, VERSION_ORDER, usable_updates, winning_updates
+from commonpot.settings import Scope
 
 # A change in any of these starts a new period in a contribution's history.
 TRACKED_COLUMNS = ("withdrawn", FUND_ID, "pledge_amt", "paid_amt")
@@ -62,6 +64,58 @@ def snapshot_diff(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     return having(groups, "change_kind")
 
 
+def daily_funding(snapshot: DataFrame, updates: DataFrame, scope: Scope) -> DataFrame:
+    """Total the donor's year per fund as it stood at the end of each day on which updates arrived.
+
+    No day's table is built. A code's updates shrink to one per day, each change of its winner
+    becomes a movement of its fund's totals, and running sums over the days give the rest.
+    """
+    arrival = F.col("received_at").cast("date").alias("report_date")
+    dates = having(updates, "received_at").select(arrival).distinct()
+    days = lookup(numbered(dates, "report_date", column="day"))
+
+    is_own = (F.col("fiscal_year") == scope.year) & is_donor("donor_name", scope.donor)
+    share = F.when(is_own & ~F.col("withdrawn"), F.struct(FUND_ID, "pledge_amt", "paid_amt"))
+    so_far = Window.partitionBy(CODE).orderBy("day")
+    wins = (
+        usable_updates(updates)
+        .groupBy(CODE, arrival)
+        .agg(F.max(F.struct(*VERSION_ORDER, share.alias("share"))).alias("new"))
+        .join(days, "report_date")
+        .withColumn("old", F.max("new").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.isnull("old") | (F.col("new") > F.col("old")))
+    )
+
+    def movement(day: Column, sign: int, row: Column) -> Column:
+        return F.struct(day.alias("day"), F.lit(sign).alias("sign"), row.alias("row"))
+
+    day, row = F.col("day"), F.struct(FUND_ID, "pledge_amt", "paid_amt")
+    swaps = F.array(movement(day, 1, F.col("new.share")), movement(day, -1, F.col("old.share")))
+    first_wins = lookup(wins.where(F.isnull("old")).select(CODE, "day"))
+    starting = donor_rows(snapshot, scope).join(first_wins, CODE, "left")
+    stays = F.array(movement(F.lit(1), 1, row), movement(day, -1, row))
+    movements = stack(wins.select(F.inline(swaps)), starting.select(F.inline(stays)))
+
+    sign, last_day = F.col("sign"), days.count()
+    running = Window.partitionBy(FUND_ID).orderBy("day")
+    levels = (
+        having(movements.select("day", "sign", "row.*"), "day", FUND_ID)
+        .groupBy(FUND_ID, "day")
+        .agg(
+            F.sum(F.sum(sign)).over(running).alias("row_count"),
+            or_zero(F.sum(F.sum(sign * F.col("pledge_amt"))).over(running)).alias("pledged"),
+            or_zero(F.sum(F.sum(sign * F.col("paid_amt"))).over(running)).alias("paid"),
+            F.lead("day", 1, last_day + 1).over(running).alias("next_change"),
+        )
+    )
+    return (
+        levels.where((F.col("row_count") > 0) & (day <= last_day))
+        .withColumn("day", F.explode(F.sequence(day, F.col("next_change") - 1)))
+        .join(days, "day")
+        .select("report_date", FUND_ID, "row_count", "pledged", "paid")
+    )
+
+
 def history(updates: DataFrame) -> DataFrame:
     """Turn each contribution's updates into numbered, gap-free periods of validity.
 
@@ -98,9 +152,9 @@ def settlement_events(updates: DataFrame) -> DataFrame:
     flips = (
         Sequences.of(versions, [CODE], VERSION_ORDER)
         .look(was_settled=previous(F.col("settled")))
-        .where(F.col("settled") != F.coalesce("was_settled", F.lit(False)))
+        .rows.where(F.col("settled") != F.coalesce("was_settled", F.lit(False)))
     )
-    return flips.rows.select(
+    return flips.select(
         "update_id",
         CODE,
         F.when(F.col("settled"), "settled").otherwise("reopened").alias("event_kind"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commonpot import schemas
 from commonpot.functions.money import count_total, or_zero, outstanding, total
-from commonpot.operators.layout import as_listing
+from commonpot.operators.layout import as_listing, numbered
 from commonpot.operators.selection import having, is_global_donor_row
 from commonpot.operators.totals import in_one_row
 from commonpot.settings import Scope
@@ -120,20 +120,30 @@ def _contribution_figures(flat: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def approval_summaries(projects: DataFrame) -> DataFrame:
-    """Total approvals by country, agency, sector and window in one scan, largest first.
+def approvals_by(projects: DataFrame, name: str) -> DataFrame:
+    """Total approvals by the keys of one summary, largest first, reading no other key."""
+    keys = SUMMARY_KEYS[name]
+    return numbered(_approval_totals(projects, *keys), F.desc("total_approved"), *keys)
 
-    A project that lacks a summary's key is left out of that summary only.
-    """
-    keys = ["summary_name", "group_name", "short_name"]
-    groups = (
-        having(_once_per_summary(projects), *keys)
+
+def _approval_totals(projects: DataFrame, *keys: str) -> DataFrame:
+    return (
+        having(projects, *keys)
         .groupBy(*keys)
         .agg(
             F.count("project_id").alias("project_count"),
             total("total_amount_approved").alias("total_approved"),
         )
     )
+
+
+def approval_summaries(projects: DataFrame) -> DataFrame:
+    """Total approvals by country, agency, sector and window in one scan, largest first.
+
+    A project that lacks a summary's key is left out of that summary only.
+    """
+    keys = ["summary_name", "group_name", "short_name"]
+    groups = _approval_totals(_once_per_summary(projects), *keys)
     ranking = Window.partitionBy("summary_name").orderBy(F.desc("total_approved"), *keys[1:])
     return groups.withColumn("row_no", F.row_number().over(ranking))
 

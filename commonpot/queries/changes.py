@@ -10,6 +10,7 @@ from commonpot.sources.tables import Tables
 from commonpot.storage import output_folder
 
 HISTORY = "history"
+DAILY_FUNDING = "daily_funding"
 
 
 def contribution_upsert(
@@ -29,6 +30,15 @@ def contribution_history(
     return publish_table(periods, output_folder(spark, out_dir), HISTORY).table(HISTORY)
 
 
+def backfill_daily_funding(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
+) -> DataFrame:
+    """The donor's totals per fund as a refresh on each past day would have reported them."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    days = changes.daily_funding(tables.contributions, tables.updates, scope)
+    return publish_table(days, folder, DAILY_FUNDING).table(DAILY_FUNDING)
+
+
 def snapshot_funding_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per donor, year and fund that the updates add, remove or change."""
     tables = Tables(spark, data_dir)

@@ -36,36 +36,35 @@ def global_approval_summaries(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The year's approvals by country, agency, sector and funding window, in one table."""
-    projects = of_feed_year(Tables(spark, data_dir).global_projects, scope.year)
-    return global_fund.approval_summaries(projects)
+    return global_fund.approval_summaries(_projects(spark, data_dir, scope))
 
 
 def approved_by_country(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The global fund's approvals of the year per country, largest first."""
-    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "country")
+    return global_fund.approvals_by(_projects(spark, data_dir, scope), "country")
 
 
 def approved_by_agency(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The global fund's approvals of the year per agency and short name, largest first."""
-    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "agency")
+    return global_fund.approvals_by(_projects(spark, data_dir, scope), "agency")
 
 
 def approved_by_sector(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The global fund's approvals of the year per sector, largest first."""
-    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "sector")
+    return global_fund.approvals_by(_projects(spark, data_dir, scope), "sector")
 
 
 def approved_by_window(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The global fund's approvals of the year per funding window, largest first."""
-    return global_fund.one_summary(global_approval_summaries(spark, data_dir, scope), "window")
+    return global_fund.approvals_by(_projects(spark, data_dir, scope), "window")
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +80,7 @@ def first_instalment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single pledge, commitment, receipt and write-off, with running sums."""
     return global_fund.instalment_ledger(Tables(spark, data_dir).global_contributions)
+
+
+def _projects(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return of_feed_year(Tables(spark, data_dir).global_projects, scope.year)

@@ -48,11 +48,11 @@ def organization_summary(
 
 
 def top_organization_clusters(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, link: str = FUND_NAME
 ) -> DataFrame:
-    """The twenty largest organizations in the supported funds, with their spellings merged."""
+    """`top_organizations` with spellings merged; funds are linked by name unless `link` differs."""
     tables = Tables(spark, data_dir)
-    linked = linked_projects(tables.projects, tables.contributions, scope)
+    linked = linked_projects(tables.projects, tables.contributions, scope, link)
     clusters = networks.organization_clusters(tables.projects)
     return projects.top_organization_clusters(linked, clusters)
 

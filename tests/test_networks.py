@@ -65,7 +65,8 @@ def test_the_ranking_of_clusters_adds_up_their_spellings(spark, data_dir):
     ]
     largest = sorted(totals, key=lambda row: (-row[2], row[0]))[:20]
     expected = ((*row, place) for place, row in enumerate(largest, start=1))
-    assert_same_rows(projects.top_organization_clusters(spark, data_dir), expected)
+    found = projects.top_organization_clusters(spark, data_dir, link="pooled_fund_id")
+    assert_same_rows(found, expected)
 
 
 def test_fund_ids_are_grouped_by_shared_names(spark, data_dir):

@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from commonpot import schemas
+from commonpot.jobs import bundles
 from commonpot.operators.scaling import BROADCAST_LIMIT_SETTING, lookup, spread
-from commonpot.plans import quality
+from commonpot.operators.selection import donor_rows, projects_of_year
+from commonpot.plans import changes, quality
 from commonpot.queries import catalog
+from commonpot.settings import DEFAULT_SCOPE
+from commonpot.sinks.releases import current_release
 from commonpot.sources import csv_feed, xml_feed
 from commonpot.sources.tables import Tables
 from commonpot.storage import output_folder, shared_folder
@@ -37,6 +41,39 @@ def test_the_crosswalk_reads_each_feed_once_filtered_and_pruned(spark, sample, p
     assert not re.search("project_summary|Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("summary", ["country", "agency", "sector", "window"])
+def test_one_summary_of_approvals_reads_only_its_own_keys(spark, sample, plan_of, summary):
+    result = catalog()[f"approved_by_{summary}"](spark, sample)
+    plan = plan_of(result, "formatted")
+    read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1]))
+    assert read == {"project_id", "feed_year", "total_amount_approved", *result.columns[:-3]}
+    assert "Generate" not in plan and plan.count("hashpartitioning") == 1
+
+
+def test_approvals_meet_their_payments_without_being_shuffled(spark, sample, plan_of):
+    plan = plan_of(catalog()["approval_lag_after_payment"](spark, sample), "formatted")
+    assert ") Exchange" not in plan and plan.count("fund_projects.parquet") == 1
+    assert "struct<chf_project_code:string,pooled_fund_id:bigint,approval_date:" in plan
+
+
+def test_a_history_shuffles_its_periods_once_and_else_only_edge_keys(spark, sample, plan_of):
+    plan = plan_of(changes.history(Tables(spark, sample).updates))
+    periods, edges = plan.split("BroadcastExchange", 1)
+    assert periods.count("Exchange") == 1 and "FileScan" not in plan
+    assert edges.count("Exchange hash") == 2
+    assert edges.rindex("Exchange hash") < edges.index("LeftSemi")
+
+
+def test_a_bundle_reads_only_the_report_year_of_its_raw_tables(spark, awkward, out_dir, plan_of):
+    catalog()["donor_funding_bundle"](spark, awkward, out_dir=out_dir)
+    raw = current_release(spark, out_dir).table
+    for year in (
+        donor_rows(raw(bundles.FUNDING_CONTRIBUTIONS), DEFAULT_SCOPE),
+        projects_of_year(raw(bundles.FUNDING_PROJECTS), 2026),
+    ):
+        assert re.search(r"PartitionFilters: .*_year#\d+ = 2026", plan_of(year, "formatted"))
+
+
 def test_ranks_per_fund_are_cut_before_the_shuffle(spark, sample, plan_of):
     plan = plan_of(catalog()["top_organizations_per_fund_year"](spark, sample))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -89,3 +89,11 @@ def test_as_of_join_reaches_back_across_blocks(spark):
             assert answer == [None, None]
         else:
             assert answer == ([10, "a"] if asked_at < 900 else [900, "b"])
+
+
+def test_as_of_join_shortens_its_periods_where_events_crowd(spark):
+    key, time = F.lit(1).alias("key"), F.col("id")
+    events = spark.range(-3000, 3000, 3).select(key, time.alias("happened_at"))
+    asked = spark.range(-3000, 3000, 7).select(key, time.alias("asked_at"))
+    joined = as_of_join(asked, events, "key", "asked_at", "happened_at")
+    assert rows(joined) == [(1, time, time - time % 3) for time in range(-3000, 3000, 7)]
