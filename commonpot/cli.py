@@ -4,12 +4,14 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commonpot.jobs import bundles, ingest, maintenance, reports
+from commonpot.jobs import bundles, ingest, maintenance, reader_tables, reports
 from commonpot.jobs.methodology import Provenance
 from commonpot.jobs.refresh import STAGES, Refresh
+from commonpot.operators.linking import FUND_ID, FUND_NAME
 from commonpot.plans.crosswalk import annotated_crosswalk
 from commonpot.queries import catalog
 from commonpot.session import build_session
@@ -21,19 +23,21 @@ from commonpot.sinks.releases import (
     publish_table,
     unused_paths,
 )
+from commonpot.sources.documents import read_csv_document, read_xml_documents
 from commonpot.sources.downloads import CONTRIBUTION, PROJECT, read_folder
 from commonpot.sources.lookups import BuiltInLookups
 from commonpot.sources.tables import Tables
 from commonpot.sources.xml_feed import PROJECT_TAG
+from commonpot.storage import Folder
 
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the stored Parquet tables"},
     "--lookups": {"help": "folder of announcements, aliases and note rules; default: built in"},
     "--boundaries": {"help": "Parquet table of country shapes, for the labelled map"},
     "--out": {"required": True, "help": "folder to publish in"},
-    "--contributions": {"required": True, "help": "folder of downloaded contribution files"},
-    "--projects": {"required": True, "help": "folder of downloaded project files"},
-    "--files": {"required": True, "help": "folder of one feed's downloaded files"},
+    "--contributions": {"required": True, "help": "downloaded contributions: a file or a folder"},
+    "--projects": {"required": True, "help": "downloaded projects: a file or a folder"},
+    "--files": {"required": True, "help": "one downloaded feed: a file or a folder"},
     "--feed": {"required": True, "choices": [CONTRIBUTION, PROJECT]},
     "--record-tag": {"default": PROJECT_TAG, "help": "XML tag of a project record"},
     "--time-formats": {"nargs": "+", "default": (), "help": "patterns for times that are not ISO"},
@@ -44,6 +48,7 @@ _OPTIONS = {
     "--run-id": {"required": True, "help": "name of the run; give it again to resume"},
     "--hold-at": {"choices": list(STAGES), "help": "write this stage but do not publish it"},
     "--as-of": {"type": date.fromisoformat, "default": SNAPSHOT_DATE, "help": "day to age to"},
+    "--link": {"choices": [FUND_NAME, FUND_ID], "default": FUND_NAME, "help": "link to projects"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
     "--donor": {"default": DEFAULT_SCOPE.donor, "help": "name in the country-fund feeds"},
     "--global-donor": {"default": DEFAULT_SCOPE.global_donor, "help": "name in the global feeds"},
@@ -82,11 +87,12 @@ def _parser() -> ArgumentParser:
     add("crosswalk", _crosswalk, "--country-bundle", "--lookups", "--out", "--run-time", *_SCOPE)
     sources = ("--country-bundle", "--global-bundle", "--lookups", "--boundaries")
     add("summary", _summary, *sources, "--out", "--run-time", *_SCOPE)
+    add("reader-tables", _reader_tables, "--tables", "--out", "--run-time", *_SCOPE)
     add("refresh", _refresh, "--tables", "--out", "--run-id", "--hold-at", *_SCOPE)
     add("merge-updates", _merge_updates, "--tables", "--out")
     add("reload-year", _reload_year, "--projects", "--tables", "--out", "--year")
     add("queries", _list_queries)
-    query = add("query", _query, "--tables", "--rows", "--as-of", *_SCOPE)
+    query = add("query", _query, "--tables", "--rows", "--as-of", "--link", *_SCOPE)
     query.add_argument("name", choices=list(catalog()), metavar="name")
     query.add_argument("--out", help="folder to publish in; default: the shared scratch area")
     show = add("show", _show, "--rows")
@@ -97,14 +103,14 @@ def _parser() -> ArgumentParser:
 
 
 def _load_csv(options: Namespace) -> None:
-    """Load a folder of country-fund CSV files into a typed table."""
-    downloads = read_folder(_session(), options.files, options.feed)
+    """Load a country-fund CSV file, or a folder of them, into a typed table."""
+    downloads = _downloads(options.files, options.feed)
     _print_tables(ingest.load_csv(downloads, options.feed, options.out, options.time_formats))
 
 
 def _load_xml(options: Namespace) -> None:
-    """Load a folder of global-fund XML files into a typed table."""
-    downloads = read_folder(_session(), options.files, options.feed, options.year)
+    """Load a global-fund XML file, or a folder of them, into a typed table."""
+    downloads = _downloads(options.files, options.feed, options.year, options.record_tag)
     if options.feed == CONTRIBUTION:
         _print_tables(ingest.load_contribution_xml(downloads, options.out, options.time_formats))
     else:
@@ -167,7 +173,8 @@ def _crosswalk(options: Namespace) -> None:
         lookups.note_rules,
         _scope(options),
     )
-    _print_tables(reports.publish_crosswalk(table, options.out, options.run_time.date()))
+    run_date = options.run_time.date()
+    _print_tables(reports.publish_crosswalk(table, options.out, _scope(options), run_date))
 
 
 def _summary(options: Namespace) -> None:
@@ -183,7 +190,9 @@ def _summary(options: Namespace) -> None:
     )
     _print_tables(
         combined,
-        reports.publish_summary_display(combined, f"{out}/display", options.run_time.date()),
+        reports.publish_summary_display(
+            combined, f"{out}/display", _scope(options), options.run_time.date()
+        ),
         reports.publish_choropleth(combined, lookups.aliases, f"{out}/choropleth"),
     )
     if options.boundaries:
@@ -191,6 +200,12 @@ def _summary(options: Namespace) -> None:
         _print_tables(reports.publish_labelled_map(combined, shapes, lookups.aliases, f"{out}/map"))
 
 
+def _reader_tables(options: Namespace) -> None:
+    """Write the three tables for readers, with their notes, as files of fixed names."""
+    tables = Tables(_session(), options.tables)
+    reader_tables.publish(tables, options.out, _scope(options), options.run_time.date())
+
+
 def _refresh(options: Namespace) -> None:
     """Run or resume the chain from the stored feeds to the map's data."""
     tables = Tables(_session(), options.tables)
@@ -213,7 +228,7 @@ def _reload_year(options: Namespace) -> None:
     tables = Tables(_session(), options.tables)
     if find_release(tables.spark, options.out) is None:
         maintenance.store_global_projects(tables.global_projects, options.out)
-    downloads = read_folder(tables.spark, options.projects, PROJECT, options.year)
+    downloads = _downloads(options.projects, PROJECT, options.year)
     store = maintenance.reload_year(downloads, options.out, options.year)
     maintenance.stored_years(store).orderBy("feed_year").show(truncate=False)
 
@@ -228,6 +243,7 @@ def _query(options: Namespace) -> None:
     """Run a named query and print its first rows."""
     query = catalog()[options.name]
     offered = {"scope": _scope(options), "out_dir": options.out, "as_of": options.as_of}
+    offered["link"] = options.link
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     result = query(_session(), options.tables, **taken)
     if options.out and "out_dir" not in taken:
@@ -266,9 +282,21 @@ def _provenance(options: Namespace) -> Provenance:
     return Provenance(options.contributions, options.projects, options.run_time)
 
 
+def _downloads(
+    path: str, feed: str, year: int | None = None, project_tag: str = PROJECT_TAG
+) -> DataFrame:
+    """Read a folder of pages, or one document of any size: XML if it has a year, else CSV."""
+    spark, (parent, name) = _session(), split(path)
+    if not Folder(spark, parent or ".").has_file(name):
+        return read_folder(spark, path, feed, year)
+    if year is None:
+        return read_csv_document(spark, path, feed).drop("feed_year")
+    return read_xml_documents(spark, {year: path}, feed, project_tag)
+
+
 def _both_feeds(options: Namespace, year: int | None = None) -> DataFrame:
-    contributions = read_folder(_session(), options.contributions, CONTRIBUTION, year)
-    return contributions.unionByName(read_folder(_session(), options.projects, PROJECT, year))
+    contributions = _downloads(options.contributions, CONTRIBUTION, year)
+    return contributions.unionByName(_downloads(options.projects, PROJECT, year))
 
 
 def _print_tables(*releases: Release) -> None:

@@ -1,7 +1,7 @@
 """The notes that tell a reader how a bundle or a table was made, and how not to read it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, astuple, dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,9 +73,40 @@ def global_fund_methodology(spark: SparkSession, scope: Scope, provenance: Prove
     return _items(_one_row(spark), items)
 
 
-def table_notes(spark: SparkSession, run_date: date) -> DataFrame:
-    """Give the footnotes of a table for readers: its date in long form, and the caveat."""
-    return _items(_one_row(spark), {"Run date": long_date(run_date), "Caveat": ATTRIBUTION_CAVEAT})
+@dataclass(frozen=True)
+class Caption:
+    """The title, source and method of a table for readers, with placeholders for a `Scope`."""
+
+    title: str
+    source: str
+    method: str
+
+
+PAID_RATIO_CAPTION = Caption(
+    "Pledges and payments of {donor} to country funds, FY{year}",
+    "Country-fund contribution feed; rows of donor {donor} in fiscal year {year}.",
+    "Contributions go into pooled funds; pooled money is not direct project funding.",
+)
+CROSSWALK_CAPTION = Caption(
+    "Countries announced by {donor} against its recorded funding, FY{year}",
+    "Country-fund contribution and project feeds, and both announcements; rows of donor {donor} in "
+    "fiscal year {year}, and projects allocated in {year} under the same fund names.",
+    PAID_RATIO_CAPTION.method,
+)
+SUMMARY_CAPTION = Caption(
+    "Funding from {donor} through country funds and the global fund, FY{year}",
+    "Country-fund and global-fund contribution feeds, and both announcements; rows of {year} whose "
+    "donor is {donor}, or in the global fund {global_donor}.",
+    "Zero rows stand for countries that the second announcement names but whose funds have no "
+    "recorded contribution of the donor in {year}.",
+)
+
+
+def table_notes(spark: SparkSession, caption: Caption, scope: Scope, run_date: date) -> DataFrame:
+    """Give the title and the footnotes of a table for readers."""
+    title, source, method = (text.format(**asdict(scope)) for text in astuple(caption))
+    items = {"Title": title, "Run date": long_date(run_date), "Source": source, "Method": method}
+    return _items(_one_row(spark), items | {"Caveat": ATTRIBUTION_CAVEAT})
 
 
 def _run_items(provenance: Provenance) -> dict[str, Column | str]:

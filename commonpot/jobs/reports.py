@@ -6,7 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from commonpot.jobs import bundles
-from commonpot.jobs.methodology import table_notes
+from commonpot.jobs.methodology import (
+    CROSSWALK_CAPTION,
+    PAID_RATIO_CAPTION,
+    SUMMARY_CAPTION,
+    table_notes,
+)
 from commonpot.operators.linking import FUND_NAME, linked_projects
 from commonpot.plans import crosswalk, funding, maps, projects, summary
 from commonpot.settings import Scope
@@ -25,15 +30,16 @@ DISPLAY = "display"
 NOTES = "notes"
 
 
-def publish_crosswalk(annotated: DataFrame, folder: str, run_date: date) -> Release:
+def publish_crosswalk(annotated: DataFrame, folder: str, scope: Scope, run_date: date) -> Release:
     """Publish the annotated `crosswalk`, with its `csv`, `display` and `notes` tables."""
+    notes = table_notes(annotated.sparkSession, CROSSWALK_CAPTION, scope, run_date)
     with publishing(annotated.sparkSession, folder) as draft:
         table = draft.write(CROSSWALK, annotated).orderBy("row_no")
         side_by_side(
             draft.spark,
             partial(draft.write_csv, AS_CSV, table),
             partial(draft.write, DISPLAY, crosswalk.crosswalk_display(table)),
-            partial(draft.write, NOTES, table_notes(draft.spark, run_date)),
+            partial(draft.write, NOTES, notes),
         )
     return draft
 
@@ -48,7 +54,7 @@ def publish_paid_ratios(
             {
                 PAID_RATIOS: ratios,
                 DISPLAY: funding.paid_ratio_display(ratios),
-                NOTES: table_notes(draft.spark, run_date),
+                NOTES: table_notes(draft.spark, PAID_RATIO_CAPTION, scope, run_date),
             }
         )
     return draft
@@ -89,11 +95,14 @@ def publish_combined_summary(
     return draft
 
 
-def publish_summary_display(combined: Release, folder: str, run_date: date) -> Release:
+def publish_summary_display(
+    combined: Release, folder: str, scope: Scope, run_date: date
+) -> Release:
     """From the published summary, publish its `display` form and `notes`."""
     printed = summary.summary_display(combined.table(SUMMARY))
     with publishing(combined.spark, folder) as draft:
-        draft.write_all({DISPLAY: printed, NOTES: table_notes(draft.spark, run_date)})
+        notes = table_notes(draft.spark, SUMMARY_CAPTION, scope, run_date)
+        draft.write_all({DISPLAY: printed, NOTES: notes})
     return draft
 
 

@@ -1,15 +1,16 @@
 """The donor's money in the report year, set against its announcements."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commonpot.jobs import bundles, reports
+from commonpot.jobs import bundles, reader_tables, reports
 from commonpot.operators.instalments import flatten
 from commonpot.operators.selection import donor_rows, global_donor_rows
 from commonpot.plans import crosswalk, funding, summary
 from commonpot.queries.inputs import published_summary
-from commonpot.settings import DEFAULT_SCOPE, Scope
+from commonpot.settings import DEFAULT_SCOPE, SNAPSHOT_DATE, Scope
 from commonpot.sinks.releases import publish_table
 from commonpot.sources.tables import Tables
 from commonpot.storage import output_folder
@@ -68,7 +69,7 @@ def annotated_crosswalk(
         tables.note_rules,
         scope,
     )
-    release = reports.publish_crosswalk(table, output_folder(spark, out_dir), date.today())
+    release = reports.publish_crosswalk(table, output_folder(spark, out_dir), scope, date.today())
     return release.table(reports.CROSSWALK)
 
 
@@ -109,7 +110,22 @@ def combined_summary_display(
     """The combined summary as printed: whole dollars, marks and a total row."""
     folder = output_folder(spark, out_dir)
     combined = published_summary(Tables(spark, data_dir), folder, scope)
-    return reports.publish_summary_display(combined, folder, date.today()).table(reports.DISPLAY)
+    release = reports.publish_summary_display(combined, folder, scope, date.today())
+    return release.table(reports.DISPLAY)
+
+
+def publish_reader_tables(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    out_dir: str | None = None,
+    as_of: date = SNAPSHOT_DATE,
+) -> DataFrame:
+    """The three CSV files for readers with their notes, once last year's have been replaced."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    for edition in (replace(scope, year=scope.year - 1), scope):
+        reader_tables.publish(tables, folder, edition, as_of)
+    return reader_tables.describe(spark, folder)
 
 
 def coverage_by_fund(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from commonpot.storage import Folder, output_folder
+
 # Quotes are doubled and padding stays; Spark's defaults would use backslashes and trim.
 _DIALECT = {
     "header": True,
@@ -22,17 +24,31 @@ _DIALECT = {
 RECORDS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write rows into a new folder. Files in name order hold the rows in their order."""
     rows.write.options(
         **_DIALECT,
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=RECORDS_PER_FILE,
+        maxRecordsPerFile=records_per_file,
     ).csv(path)
 
 
+def replace_csv_file(report: DataFrame, order: str, folder: str, name: str) -> None:
+    """Write a finished report as one file of a fixed name, sorted by a column that is left out."""
+    spark = report.sparkSession
+    staging = output_folder(spark)
+    write_csv(report.repartition(1).sortWithinPartitions(order).drop(order), staging, 0)
+    (part,) = Folder(spark, staging).names()
+    Folder(spark, folder).replace_with_copy(name, Folder(spark, staging), part)
+
+
+def read_csv_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read files with equal headers into text columns of those names."""
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(list(paths))
+
+
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read files with equal headers, finding the schema's columns by name."""
-    texts = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(list(paths))
+    texts = read_csv_text(spark, paths)
     return texts.select(*(texts[field.name].cast(field.dataType) for field in schema))
