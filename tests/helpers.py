@@ -24,6 +24,14 @@ _ARROW_TYPES = {
     schemas.MONEY: pa.decimal128(20, 2),
 }
 
+# The columns and types that each query promises.
+_PROMISES = (Path(__file__).parent / "result_columns.txt").read_text()
+RESULT_COLUMNS = dict(line.split(": ") for line in _PROMISES.splitlines())
+
+
+def assert_promised_columns(name: str, result: DataFrame) -> None:
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+
 
 def _arrow_type(data_type: str) -> pa.DataType:
     if data_type in _ARROW_TYPES:

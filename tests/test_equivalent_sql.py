@@ -1,4 +1,4 @@
-"""Each query that SQL can state returns what its SQL does in DuckDB."""
+"""Each query has its promised columns and, if SQL can state it, the rows that DuckDB finds."""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +8,7 @@ import pytest
 
 from commonpot import schemas
 from commonpot.queries import catalog, equivalent_sql
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_promised_columns, assert_same_rows
 
 SQL = equivalent_sql()
 
@@ -21,13 +21,15 @@ def compare(spark, name: str, data_dir: str) -> None:
         expected = database.sql(SQL[name])
         result = catalog()[name](spark, data_dir)
         assert result.columns == expected.columns
+        assert_promised_columns(name, result)
         assert_same_rows(result, expected.fetchall())
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Run the selected cases a few at a time; on such small tables each keeps one core busy."""
-    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(
@@ -42,3 +44,11 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", SQL)
 def test_query_agrees_with_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+def test_queries_without_sql_have_their_promised_columns(spark, empty):
+    def check(name: str) -> None:
+        assert_promised_columns(name, catalog()[name](spark, empty))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(check, catalog().keys() - SQL.keys()))
