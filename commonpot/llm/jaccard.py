@@ -5,8 +5,9 @@ Documents with the same set become one node. Nodes meet through the tokens of th
 compared as 64-bit hashes.
 
 Grouping does not need every link. The nodes on a crowded inverted list are first verified against
-its most central node, and nodes that this has connected are not compared again. A large family of
-near copies then costs about one comparison per member, and every other pair is still examined.
+its most central node, and nodes that this has connected are not compared again. Verification
+likewise passes over partners that a node has already reached. A large family of near copies then
+yields a few links per member, and every pair that could join two groups is still examined.
 """
 
 import math
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commonpot.llm.arrays import bounds_of, lists
+from commonpot.llm.arrays import lists
 from commonpot.llm.frames import (
     NO_ID,
     Scratch,
@@ -92,7 +93,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with Scratch(docs.sparkSession) as scratch:
         join = _SelfJoin.of(docs, similarity, scratch)
         alone = F.struct(F.lit(1).alias("size"), F.col("node").alias("centre"))
-        links = join.links(join.postings.withColumn("family", alone))
+        links = join.links(join.postings.withColumn("family", alone), all_links=True)
         ids = join.nodes.select("node", _doc_id("representative"))
         named = links.join(ids.toDF("node", "one"), "node").join(
             ids.toDF("partner", "other"), "partner"
@@ -221,8 +222,8 @@ class _SelfJoin:
             joined.select("token", "length", "node", "entry", family.alias("family"))
         )
 
-    def links(self, postings: DataFrame) -> DataFrame:
-        """Find all links between different families. The smaller family looks for the larger."""
+    def links(self, postings: DataFrame, all_links: bool = False) -> DataFrame:
+        """Link different families, by enough links or all. The smaller looks for the larger."""
         pieces = F.least(F.ceil(F.col("length") / self.similarity.list_piece), F.lit(self.blocks))
         mixed = self.scratch.store(
             postings.groupBy("token", "length")
@@ -257,7 +258,7 @@ class _SelfJoin:
             .agg(F.sort_array(F.flatten(F.collect_list(matches))).alias("met"))
             .withColumn("partners", F.array_distinct(F.filter("met", meets_demand)["node"]))
         )
-        return self._verified(candidates.drop("met").where(F.size("partners") > 0))
+        return self._verified(candidates.drop("met").where(F.size("partners") > 0), all_links)
 
     def _block_of(self, node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(self.blocks)).alias("block")
@@ -272,7 +273,7 @@ class _SelfJoin:
         room = F.least(one["size"], other["size"], F.least(one["rest"], other["rest"]) + earlier)
         return room * (least + whole) >= least * (one["size"] + other["size"])
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
+    def _verified(self, candidates: DataFrame, all_links: bool = False) -> DataFrame:
         """Compare each `node` with its `partners`, which all lie in one `block`.
 
         A task holds the sets of a block and streams the probing sets past them, so a set travels
@@ -284,9 +285,11 @@ class _SelfJoin:
             "block", F.col("partners").isNotNull()
         )
         ratio = self.similarity.ratio
-        return ordered.mapInArrow(
-            lambda batches: _verify(batches, ratio), "node long, partner long, similarity double"
-        )
+
+        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _verify(batches, ratio, all_links)
+
+        return ordered.mapInArrow(verify, "node long, partner long, similarity double")
 
 
 def _shared_postings(nodes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -318,8 +321,10 @@ def _contents(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return found.drop("row").distinct().mapInArrow(read, "node long, shingles array<long>")
 
 
-def _verify(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    current, held = None, {}
+def _verify(
+    batches: Iterator[pa.RecordBatch], ratio: Fraction, all_links: bool
+) -> Iterator[pa.RecordBatch]:
+    current, held = None, None
     for batch in batches:
         found = []
         for block, node, shingles, partners in zip(
@@ -329,18 +334,42 @@ def _verify(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.R
             batch["partners"],
         ):
             if block != current:
-                current, held = block, {}
-            own = shingles.values.to_numpy()
-            if not partners.is_valid:
-                held[node] = own
-                continue
-            others = partners.values.to_numpy()
-            sets = [held[other] for other in others.tolist()]
-            theirs, bounds = np.concatenate(sets), bounds_of([len(each) for each in sets])
-            is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-            overlaps = np.diff(bounds_of(is_shared)[bounds])
-            unions = len(own) + np.diff(bounds) - overlaps
-            linked = overlaps * ratio.denominator >= unions * ratio.numerator
-            found.append((np.full(linked.sum(), node), others[linked], (overlaps / unions)[linked]))
+                current, held = block, _HeldBlock(ratio, all_links)
+            if partners.is_valid:
+                others = partners.values.to_numpy().tolist()
+                found += held.links(node, shingles.values.to_numpy(), others)
+            else:
+                held.sets[node] = shingles.values.to_numpy()
         if found:
-            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], _LINKS)
+            yield pa.record_batch(list(zip(*found)), _LINKS)
+
+
+class _HeldBlock:
+    """A block's sets by node and, unless `all_links` are wanted, which of them are connected."""
+
+    def __init__(self, ratio: Fraction, all_links: bool) -> None:
+        self.sets: dict[int, np.ndarray] = {}
+        self._ratio, self._all_links = ratio, all_links
+        self._parents: dict[int, int] = {}
+
+    def links(self, node: int, own: np.ndarray, partners: list[int]) -> Iterator[tuple]:
+        """Verify a set against its partners, passing over those that its links already reach."""
+        reached = None
+        for partner in partners:
+            if (root := self._root(partner)) == reached:
+                continue
+            theirs = self.sets[partner]
+            overlap = np.count_nonzero(own.take(own.searchsorted(theirs), mode="clip") == theirs)
+            union = len(own) + len(theirs) - overlap
+            if overlap * self._ratio.denominator >= union * self._ratio.numerator:
+                yield node, partner, overlap / union
+                if reached is not None:
+                    self._parents[root] = reached
+                elif not self._all_links:
+                    reached = root
+
+    def _root(self, node: int) -> int:
+        while (parent := self._parents.get(node)) is not None:
+            self._parents[node] = self._parents.get(parent, parent)
+            node = self._parents[node]
+        return node
