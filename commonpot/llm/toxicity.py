@@ -203,19 +203,18 @@ def fit_noisy_or(
     column: pa.Array, labels: np.ndarray, start: np.ndarray, suspects: pa.Table, settings: Settings
 ) -> np.ndarray:
     """Fit the weights of the suspects, and the intercept, to one shard's document labels."""
-    sentences = Sentences.of(column, settings.bucket_bits)
     suspected, is_certain, log_odds = (each.to_numpy() for each in suspects.columns)
     is_suspect = np.zeros(len(start), bool)
     is_suspect[suspected] = True
-    holders, buckets = sentences.features(is_suspect)
+    owners, holders, buckets = _bags(column, is_suspect, settings.bucket_bits)
     features = np.searchsorted(suspected, buckets)
 
-    intercept = -np.log1p(len(sentences.owners))
+    intercept = -np.log1p(len(owners))
     weights = np.append(np.where(is_certain & (log_odds > 0), log_odds - intercept, 0), intercept)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, settings.steps + 1):
-        logits = np.bincount(holders, weights[features], len(sentences.owners)) + weights[-1]
-        slopes = noisy_or_slopes(logits, sentences.owners, labels)
+        logits = np.bincount(holders, weights[features], len(owners)) + weights[-1]
+        slopes = noisy_or_slopes(logits, owners, labels)
         penalties = settings.penalty * ~is_certain / (1 + weights[:-1])
         # One imagined sentence that offends for no reason keeps the intercept finite.
         gradient = np.append(
@@ -232,6 +231,18 @@ def fit_noisy_or(
     return fitted
 
 
+def _bags(column: pa.Array, is_wanted: np.ndarray, bucket_bits: int) -> list[np.ndarray]:
+    """Return each sentence's text, and the sentence and bucket of each wanted feature."""
+    parts, texts_before, sentences_before = [], 0, 0
+    for block in text_blocks([pa.record_batch({"text": column})]):
+        sentences = Sentences.of(block["text"], bucket_bits)
+        holders, buckets = sentences.features(is_wanted)
+        parts.append((sentences.owners + texts_before, holders + sentences_before, buckets))
+        texts_before += len(block)
+        sentences_before += len(sentences.owners)
+    return [np.concatenate(each) for each in zip(*parts)]
+
+
 def noisy_or_slopes(logits: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Differentiate the documents' negative log likelihood by each sentence's log odds."""
     scores = np.maximum(_noisy_or(np.logaddexp(0, logits), owners, len(labels)), 1e-300)
