@@ -22,10 +22,10 @@ from commonpot.operators.totals import stack
 from commonpot.plans import crosswalk, funding, global_fund
 from commonpot.schemas import MONEY_TOTAL
 from commonpot.settings import Scope
-from commonpot.sinks.quarantine import append_entries
+from commonpot.sinks.quarantine import RawTable, append_mixed_entries
 from commonpot.sinks.releases import Draft, Release, publishing, side_by_side
 from commonpot.sources import csv_feed, xml_feed
-from commonpot.sources.downloads import CONTRIBUTION, PROJECT, of_feed, of_feed_or_unknown
+from commonpot.sources.downloads import CONTRIBUTION, PROJECT
 
 CONTENTS = "contents"
 
@@ -37,7 +37,7 @@ FUNDING_CONTRIBUTIONS = "RAW_CBPF_Contribution"
 GLOBAL_CONTRIBUTIONS = "02_RAW_CERF_Contributions"
 GLOBAL_PROJECTS = "03_RAW_CERF_Projects"
 
-_YEARS = frozenset({"allocation_year", "fiscal_year"})
+_YEARS = {PROJECT: "allocation_year", CONTRIBUTION: "fiscal_year"}
 
 # A bundle's tables in reading order: by name, the rows and the column that their total is of.
 _Series = Mapping[str, tuple[DataFrame, str | None]]
@@ -69,13 +69,10 @@ def publish_country_fund_bundle(
 ) -> Release:
     """From CSV files, publish raw tables, the donor's rows, the crosswalk and slices by fund id."""
     dictionary = broadcast_if_small(aliases)
-    project_entries, contribution_entries = (
-        with_country(entries, dictionary) for entries in _csv_entries(downloads, time_formats)
-    )
+    entries = with_country(csv_feed.mixed_entries(downloads, time_formats), dictionary)
+    raw = _csv_tables({PROJECT: COUNTRY_PROJECTS, CONTRIBUTION: COUNTRY_CONTRIBUTIONS}, "country")
     with publishing(downloads.sparkSession, folder) as draft:
-        projects, contributions = _load(
-            draft, {COUNTRY_PROJECTS: project_entries, COUNTRY_CONTRIBUTIONS: contribution_entries}
-        )
+        projects, contributions = append_mixed_entries(draft, entries, raw)
         notes = methodology.country_fund_methodology(announcements, scope, provenance)
         countries = crosswalk.country_crosswalk(
             contributions, projects, announcements, aliases, scope
@@ -100,11 +97,10 @@ def publish_donor_funding_bundle(
     time_formats: Sequence[str] = (),
 ) -> Release:
     """From CSV files, publish funding by fund, raw tables, the donor's rows and slices by name."""
-    project_entries, contribution_entries = _csv_entries(downloads, time_formats)
+    entries = csv_feed.mixed_entries(downloads, time_formats)
+    raw = _csv_tables({PROJECT: FUNDING_PROJECTS, CONTRIBUTION: FUNDING_CONTRIBUTIONS})
     with publishing(downloads.sparkSession, folder) as draft:
-        projects, contributions = _load(
-            draft, {FUNDING_PROJECTS: project_entries, FUNDING_CONTRIBUTIONS: contribution_entries}
-        )
+        projects, contributions = append_mixed_entries(draft, entries, raw)
         notes = methodology.donor_funding_methodology(draft.spark, scope, provenance)
         tables = {
             "README_Methodology": (notes, None),
@@ -126,15 +122,13 @@ def publish_global_fund_bundle(
     time_formats: Sequence[str] = (),
 ) -> Release:
     """From the year's XML files, publish checks, records, summaries and slices by country."""
-    files = of_feed_year(downloads, scope.year)
-    contribution_entries = xml_feed.contribution_entries(
-        of_feed_or_unknown(files, CONTRIBUTION), time_formats
-    )
-    project_entries = xml_feed.project_entries(of_feed(files, PROJECT))
+    entries = xml_feed.mixed_entries(of_feed_year(downloads, scope.year), time_formats)
+    raw = {
+        CONTRIBUTION: RawTable(GLOBAL_CONTRIBUTIONS, xml_feed.COLUMNS[CONTRIBUTION]),
+        PROJECT: RawTable(GLOBAL_PROJECTS, xml_feed.COLUMNS[PROJECT]),
+    }
     with publishing(downloads.sparkSession, folder) as draft:
-        contributions, projects = _load(
-            draft, {GLOBAL_CONTRIBUTIONS: contribution_entries, GLOBAL_PROJECTS: project_entries}
-        )
+        contributions, projects = append_mixed_entries(draft, entries, raw)
         checks = global_fund.validation_checks(contributions, projects, scope)
         notes = methodology.global_fund_methodology(draft.spark, scope, provenance)
         own = global_donor_rows(contributions, scope)
@@ -158,21 +152,12 @@ def publish_global_fund_bundle(
     return draft
 
 
-def _csv_entries(downloads: DataFrame, time_formats: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split CSV files into project and contribution entries; each file is in exactly one."""
-    return (
-        csv_feed.entries(of_feed(downloads, PROJECT), PROJECT, time_formats),
-        csv_feed.entries(of_feed_or_unknown(downloads, CONTRIBUTION), CONTRIBUTION, time_formats),
-    )
-
-
-def _load(draft: Draft, raw_tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Write the raw tables; those that span many years get a folder for each."""
-    loads = (
-        partial(append_entries, draft, name, entries, sorted(_YEARS.intersection(entries.columns)))
-        for name, entries in raw_tables.items()
-    )
-    return side_by_side(draft.spark, *loads)
+def _csv_tables(names: Mapping[str, str], *added_columns: str) -> dict[str, RawTable]:
+    """Describe the CSV feeds' raw tables. They span many years and get a folder for each."""
+    return {
+        feed: RawTable(name, (*csv_feed.COLUMNS[feed], *added_columns), _YEARS[feed])
+        for feed, name in names.items()
+    }
 
 
 def _complete(

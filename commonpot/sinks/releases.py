@@ -54,6 +54,9 @@ MAX_PARTS = 8
 BUCKETS = 4096
 _BUCKET = "key_bucket"
 
+# Tables that are written in one pass share this partition column, whatever each calls its year.
+_YEAR = "record_year"
+
 
 @dataclass
 class StoredTable:
@@ -66,6 +69,7 @@ class StoredTable:
         file_format: `parquet` or `csv`.
         searched_by: The columns by whose hash the rows are clustered, if any.
         flat: Whether the names of subfolders are ignored instead of being read as columns.
+        year: The column that is read from the names of subfolders, so that filters skip them.
     """
 
     schema: dict[str, Any]
@@ -74,6 +78,7 @@ class StoredTable:
     file_format: str = "parquet"
     searched_by: list[str] = field(default_factory=list)
     flat: bool = False
+    year: str | None = None
 
 
 @dataclass
@@ -109,10 +114,15 @@ class Release:
         schema = StructType.fromJson(stored.schema)
         if stored.file_format == "csv":
             return read_csv(self.spark, paths, schema)
-        columns = [f"`{column}`" for column in schema.names]
-        reader = self.spark.read.option("recursiveFileLookup", stored.flat).schema(
-            schema.add(_BUCKET, "integer") if stored.searched_by else schema
-        )
+        columns = [
+            f"{_YEAR} AS `{column}`" if column == stored.year else f"`{column}`"
+            for column in schema.names
+        ]
+        if stored.searched_by:
+            schema.add(_BUCKET, "integer")
+        if stored.year:
+            schema.add(_YEAR, schema[stored.year].dataType)
+        reader = self.spark.read.option("recursiveFileLookup", stored.flat).schema(schema)
 
         def scan(*folders: str) -> DataFrame:
             return reader.parquet(*folders).where(condition).selectExpr(*columns)
@@ -167,21 +177,26 @@ class Draft(Release):
         rows: DataFrame,
         route: Column,
         columns: Mapping[str, Sequence[str]],
-        partition_by: Sequence[str] = (),
+        years: Mapping[str, str] | None = None,
     ) -> dict[str, DataFrame]:
         """Add each row to the table that `route` names for it, computing the rows only once.
 
-        `columns` lists the columns of each table. New tables that have the columns `partition_by`
-        are partitioned by them. Returns each table's new rows as read back.
+        `columns` lists the columns of each table. `years` names the tables that are written whole
+        here and get a folder per year, each with its year column. Returns each table's new rows as
+        read back.
         """
-        routed = rows.withColumn("table", route)
-        part = self._write_part(next(iter(columns)), routed, ["table", *partition_by])
+        years, folders = years or {}, {"table": route}
+        if years:
+            folders[_YEAR] = F.coalesce(
+                *(F.when(route == name, F.col(year)) for name, year in years.items())
+            )
+        part = self._write_part(next(iter(columns)), rows.withColumns(folders), list(folders))
         added = {}
         for name, kept in columns.items():
             Folder(self.spark, f"{self.folder}/{part}/table={name}").create()
             schema = StructType([rows.schema[column] for column in kept])
-            is_flat = not set(partition_by).issubset(kept)
-            self.tables.setdefault(name, StoredTable(schema.jsonValue(), flat=is_flat))
+            empty = StoredTable(schema.jsonValue(), flat=name not in years, year=years.get(name))
+            self.tables.setdefault(name, empty)
             added[name] = self._add_part(name, f"{part}/table={name}")
         return added
 

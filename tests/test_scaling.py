@@ -93,6 +93,14 @@ def test_csv_stays_in_the_jvm_and_xml_is_parsed_once(spark, sample, plan_of):
         assert plan_of(result).count("EvalPython") == 1
 
 
+def test_both_feeds_are_read_in_one_scan(spark, sample, plan_of):
+    tables = Tables(spark, sample)
+    csv_plan = plan_of(csv_feed.mixed_entries(tables.csv_downloads))
+    xml_plan = plan_of(xml_feed.mixed_entries(tables.xml_downloads))
+    assert csv_plan.count("FileScan") == 1 and "Python" not in csv_plan
+    assert xml_plan.count("FileScan") == xml_plan.count("EvalPython") == 1
+
+
 def test_only_a_measured_small_side_is_broadcast(spark, configure, plan_of):
     configure(NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: "1000"})
     facts = spark.range(10**9)
