@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.llm.arrays import bounds_of, lists, numbered, places, ranges, sorted_distinct
-from commonpot.llm.frames import row_key, texts, whole_text, without_rows
-from commonpot.llm.suffix_array import search_suffixes, suffix_order
+from commonpot.llm.frames import row_key, texts, whole_text, without_texts
+from commonpot.llm.suffix_array import Found, search_suffixes, suffix_order
 from commonpot.llm.words import LETTERS_AND_DIGITS, Words, text_blocks
+from commonpot.operators.scaling import checkpoint
 
 WINDOW = 10
 PART_BYTES = 8 << 20
@@ -62,9 +64,16 @@ def benchmark_overlaps(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """Remove the rows in which `benchmark_overlaps` finds anything."""
-    found = _overlaps(docs, benchmark, window, part_bytes)
-    return without_rows(docs, found.where(F.size("matches") > 0))
+    """Remove the rows in which `benchmark_overlaps` finds anything, keeping all columns.
+
+    Each further part of a large benchmark searches a stored table of what the one before has left,
+    so that a task never holds more than one part.
+    """
+    _check_window(window)
+    for number, part in enumerate(_parts(benchmark, part_bytes)):
+        search = partial(_contaminated_in_shard, part=part, window=window)
+        docs = without_texts(checkpoint(docs) if number else docs, search, _SHARD_BYTES)
+    return docs
 
 
 def longest_matches(
@@ -114,9 +123,9 @@ class _Part:
     vocabulary: np.ndarray
     text: _Text
 
-    def shard(self, block: pa.RecordBatch) -> _Text:
-        """Number a block's words. Those that no item has end a match, as a text's end does."""
-        words = Words.of(block["text"], LETTERS_AND_DIGITS)
+    def shard(self, column: pa.Array) -> _Text:
+        """Number some texts' words. Those that no item has end a match, as a text's end does."""
+        words = Words.of(column, LETTERS_AND_DIGITS)
         return _Text.of(words, places(words.hashes(), self.vocabulary) + 1)
 
 
@@ -145,9 +154,13 @@ def _searched(
     return rows.mapInArrow(search_shards, schema)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
+def _check_window(window: int) -> None:
     if window < 1:
         raise ValueError("a window has at least one word")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    _check_window(window)
     rows, search = texts(docs, row_key()), partial(_overlaps_in_shard, window=window)
     first, *others = (
         _searched(rows, part, search, _OVERLAPS) for part in _parts(benchmark, part_bytes)
@@ -182,15 +195,33 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: in
     return repeated.select(*first.columns)
 
 
-def _overlaps_in_shard(block: pa.RecordBatch, part: _Part, window: int) -> pa.RecordBatch:
-    shard, sought = part.shard(block), part.text.numbers
-    order = suffix_order(shard.numbers)
-    longest = np.zeros(len(order), np.int64)
-    items_of = defaultdict(set)
+def _leaked_runs(shard: _Text, order: np.ndarray, part: _Part, window: int) -> Iterator[Found]:
+    """Search the items' suffixes, and keep the runs of `window` words or more and whole items."""
+    sought = part.text.numbers
     for length, starts, low, high in search_suffixes(shard.numbers, order, sought):
         if length < window:
             is_whole_item = (sought[starts - 1] == 0) & (sought[starts + length] == 0)
             starts, low, high = starts[is_whole_item], low[is_whole_item], high[is_whole_item]
+        yield Found(length, starts, low, high)
+
+
+def _contaminated_in_shard(column: pa.Array, part: _Part, window: int) -> np.ndarray:
+    """Mark the texts that hold a leaked run. Every longer run begins with one of `window` words."""
+    shard = part.shard(column)
+    order = suffix_order(shard.numbers)
+    is_contaminated = np.zeros(len(column), bool)
+    for runs in islice(_leaked_runs(shard, order, part, window), window):
+        low, example = np.unique(runs.low, return_index=True)
+        is_contaminated[shard.owners(order[ranges(low, runs.high[example] - low)])] = True
+    return is_contaminated
+
+
+def _overlaps_in_shard(block: pa.RecordBatch, part: _Part, window: int) -> pa.RecordBatch:
+    shard = part.shard(block["text"])
+    order = suffix_order(shard.numbers)
+    longest = np.zeros(len(order), np.int64)
+    items_of = defaultdict(set)
+    for length, starts, low, high in _leaked_runs(shard, order, part, window):
         # Runs of one length have the same range or disjoint ones.
         low, example, run = np.unique(low, return_index=True, return_inverse=True)
         longest[order[ranges(low, high[example] - low)]] = length
@@ -226,7 +257,7 @@ def _overlaps_in_shard(block: pa.RecordBatch, part: _Part, window: int) -> pa.Re
 
 def _longest_in_shard(block: pa.RecordBatch, part: _Part) -> pa.RecordBatch:
     block = block.sort_by("doc_id", null_placement="at_start")
-    shard, sought = part.shard(block), part.text.numbers
+    shard, sought = part.shard(block["text"]), part.text.numbers
     order = suffix_order(shard.numbers)
     lengths, spans = np.zeros(len(sought), np.int64), np.zeros((len(sought), 2), np.int64)
     for length, starts, low, high in search_suffixes(shard.numbers, order, sought):

@@ -1,11 +1,14 @@
 """DataFrame steps that the operators share: reading texts, staging results, joining hot keys."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commonpot.llm.words import BLOCK_BYTES, text_blocks
 from commonpot.operators.scaling import broadcast_if_small
 from commonpot.storage import output_folder
 
@@ -26,14 +29,37 @@ def whole_text(column: str = "text") -> Column:
 
 
 def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Keep only what an operator reads, so that other columns cannot clash with its own.
+    """Keep only what an operator reads, so that other columns cannot clash with its own."""
+    _limit_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)
+
+
+def without_texts(
+    docs: DataFrame, rejects: Callable[[pa.Array], np.ndarray], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Drop the rows that `rejects` marks in each block of whole texts, keeping all columns.
+
+    A verdict that depends on the text alone is applied where the row is read. The corpus is scanned
+    once and never shuffled, however many rows go.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_rejected(column: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": column})], block_bytes)
+        verdicts = [rejects(block["text"]) for block in blocks]
+        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+
+    _limit_batches(docs.sparkSession)
+    return docs.where(~is_rejected(whole_text()))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few megabytes, unless the session has a limit of its own.
 
-    Unless the session has a limit of its own, this also limits Arrow batches to a few megabytes.
     By default they hold 10,000 texts, in several copies outside the executor's heap.
     """
-    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
-        docs.sparkSession.conf.set(_BATCH_LIMIT, "4m")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text(), *more)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def row_key() -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.llm.arrays import bounds_of, lists, mix, numbered, sorted_distinct
-from commonpot.llm.frames import Scratch, row_key, texts, without_rows
+from commonpot.llm.frames import Scratch, texts, without_texts
 from commonpot.llm.training import Sample, logistic, mixing_pass, sharded_examples
 from commonpot.llm.words import LETTERS_AND_DIGITS, Words, alphabet, hash_spans, text_blocks, utf8
 
@@ -30,7 +30,7 @@ _SENTENCE_ENDS = alphabet(rb"[.!?\n]")
 _STEM_BYTES = (4, 5)
 _VARIED_ENOUGH = 24
 _SCORED = (
-    "doc_id long, row struct<id: long, text_hash: long>, score double, "
+    "doc_id long, score double, "
     "offending array<struct<sentence: long, text: string, score: double>>"
 )
 
@@ -122,13 +122,6 @@ class ToxicityModel:
         its `text` and its `score`. If only the document as a whole scores that much, its worst
         sentence is listed, with any that tie. A text without words, null included, scores 0.
         """
-        return self._scored(docs, offending_from).drop("row")
-
-    def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Remove the rows that score `threshold` or more."""
-        return without_rows(docs, self._scored(docs, np.inf).where(F.col("score") >= threshold))
-
-    def _scored(self, docs: DataFrame, offending_from: float) -> DataFrame:
         bucket_bits = self.settings.bucket_bits
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
 
@@ -136,7 +129,19 @@ class ToxicityModel:
             for block in text_blocks(batches):
                 yield _scored_block(block, weights.value, bucket_bits, offending_from)
 
-        return texts(docs, row_key()).mapInArrow(score_blocks, _SCORED)
+        return texts(docs).mapInArrow(score_blocks, _SCORED)
+
+    def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """Remove the rows that score `threshold` or more, each by its own text whatever its id."""
+        bucket_bits = self.settings.bucket_bits
+        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+
+        def is_toxic(column: pa.Array) -> np.ndarray:
+            sentences = Sentences.of(column, bucket_bits)
+            hazards = _hazards(sentences, weights.value)
+            return _noisy_or(hazards, sentences.owners, len(column)) >= threshold
+
+        return without_texts(docs, is_toxic)
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
@@ -254,15 +259,19 @@ def _noisy_or(hazards: np.ndarray, owners: np.ndarray, documents: int) -> np.nda
     return np.abs(np.expm1(-np.bincount(owners, hazards, documents)))
 
 
+def _hazards(sentences: Sentences, weights: np.ndarray) -> np.ndarray:
+    """Give each sentence's score p as -log(1 - p), without the leak of the intercept."""
+    holders, buckets = sentences.features(weights > 0)
+    intercept = float(weights[-1])
+    logits = np.bincount(holders, weights[buckets], len(sentences.owners)) + intercept
+    return np.logaddexp(0, logits) - np.logaddexp(0, intercept)
+
+
 def _scored_block(
     block: pa.RecordBatch, weights: np.ndarray, bucket_bits: int, offending_from: float
 ) -> pa.RecordBatch:
     sentences = Sentences.of(block["text"], bucket_bits)
-    owners = sentences.owners
-    holders, buckets = sentences.features(weights > 0)
-    intercept = float(weights[-1])
-    logits = np.bincount(holders, weights[buckets], len(owners)) + intercept
-    hazards = np.logaddexp(0, logits) - np.logaddexp(0, intercept)
+    owners, hazards = sentences.owners, _hazards(sentences, weights)
     chances, scores = -np.expm1(-hazards), _noisy_or(hazards, owners, len(block))
 
     worst = np.zeros(len(block))
@@ -281,4 +290,4 @@ def _scored_block(
     )
     bounds = bounds_of(np.bincount(owners[listed], minlength=len(block)))
     found = {"score": scores, "offending": lists(bounds, offending)}
-    return pa.record_batch({"doc_id": block["doc_id"], "row": block["row"], **found})
+    return pa.record_batch({"doc_id": block["doc_id"], **found})

@@ -10,7 +10,7 @@ import pytest
 
 from commonpot.llm import quality, toxicity
 from commonpot.llm.training import Sample, sharded_examples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
+from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, unordered
 
 INSULTS = ["grobnik", "snarfle", "quibbet", "yux"]
 SMALL_SHARDS = Sample(shard_bytes=100_000)
@@ -62,6 +62,15 @@ def test_one_insult_at_the_end_of_a_long_text_removes_it_and_odd_rows_stay(spark
     assert unordered(wordless) == [(1, 0.0, []), (2, 0.0, []), (3, 0.0, [])]
 
 
+def test_toxic_rows_go_by_their_score_in_one_scan_without_a_join(spark, toxicity_model, out_dir):
+    documents(spark, [(n, post(n)[0]) for n in range(1000, 1050)]).write.parquet(out_dir)
+    docs = spark.read.parquet(out_dir)
+    kept, harmless = toxicity_model.drop_toxic(docs), toxicity_model.score(docs).where("score < .7")
+    plan = physical_plan(kept)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert unordered(kept.select("doc_id")) == unordered(harmless.select("doc_id"))
+
+
 def test_slopes_are_the_derivatives_of_the_noisy_or_likelihood():
     logits, owners = np.array([-3.0, 0.5, -1.0, 2.0, -6.0]), np.array([0, 0, 0, 1, 1])
 

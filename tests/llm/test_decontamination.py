@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from commonpot.llm.decontamination import benchmark_overlaps, drop_contaminated, longest_matches
-from tests.llm.corpus import ODD_TEXTS, alphanumeric, documents, prose, unordered
+from tests.llm.corpus import ODD_TEXTS, alphanumeric, documents, physical_plan, prose, unordered
 
 QUESTION, OTHER = prose(21, 40).split(), prose(22, 15).split()
 ITEMS = [
@@ -72,12 +72,19 @@ def test_overlaps_are_found_with_their_places(spark, benchmark, part_bytes):
     assert (20, 42, [(1, 40)], 40, ["10", "2"]) in found
 
 
-def test_only_contaminated_rows_go(spark, benchmark):
+@pytest.mark.parametrize("part_bytes", [10_000, 150], ids=["whole", "in parts"])
+def test_only_contaminated_rows_go(spark, benchmark, part_bytes):
     clean = [row for row in ROWS if not plain_overlap(*row)[3]]
-    kept = drop_contaminated(documents(spark, ROWS), benchmark)
+    kept = drop_contaminated(documents(spark, ROWS), benchmark, part_bytes=part_bytes)
     assert unordered(kept) == unordered(documents(spark, clean))
 
 
+def test_contaminated_rows_go_in_one_scan_without_a_join(spark, benchmark, out_dir):
+    documents(spark, ROWS).write.parquet(out_dir)
+    plan = physical_plan(drop_contaminated(spark.read.parquet(out_dir), benchmark))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_an_empty_benchmark_removes_nothing(spark, benchmark):
     assert drop_contaminated(documents(spark, ROWS), benchmark.limit(0)).count() == len(ROWS)
 
