@@ -1,7 +1,7 @@
 """DataFrame steps that the operators share: reading texts, staging results, joining hot keys."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from commonpot.storage import output_folder
 NO_ID = -(2**63)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A key outside this many heaviest ones holds less than a 50,000th of the rows.
@@ -86,6 +87,16 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def partitions_at_least(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Give the shuffles that run within a `with` block at least `count` partitions.
+
+    With a count that follows the input, a task's share stays level whatever the session's own
+    setting. Adaptive execution still merges the partitions that turn out small.
+    """
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return _setting(spark, _SHUFFLE_PARTITIONS, str(max(count, usual)))
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
@@ -127,7 +138,7 @@ def join_counted(
     """
     if (small := broadcast_if_small(groups)) is not groups:
         return rows.join(small, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
     salts = F.least(F.ceil(F.col(count) / _ROWS_PER_SALT), F.lit(partitions))
     heavy = F.broadcast(
         groups.where(F.col(count) > _ROWS_PER_SALT)

@@ -12,6 +12,7 @@ yields a few links per member, and every pair that could join two groups is stil
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,12 +26,13 @@ from commonpot.llm.frames import (
     NO_ID,
     Scratch,
     join_counted,
+    partitions_at_least,
     row_key,
     stored,
     whole_text,
     without_rows,
 )
-from commonpot.llm.shingles import adaptive_prefixes, shingle_sets
+from commonpot.llm.shingles import adaptive_prefixes, shard_count, shingle_sets
 from commonpot.llm.words import text_blocks
 from commonpot.operators.graphs import with_component
 from commonpot.operators.scaling import broadcast_if_small
@@ -90,8 +92,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     The ids are the sets' representatives; `similarity_groups` tells who shares each set. A family
     of mutually similar texts has quadratically many links, so prefer the groups where they will do.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        join = _SelfJoin.of(docs, similarity, scratch)
+    with _self_join(docs, similarity) as join:
         alone = F.struct(F.lit(1).alias("size"), F.col("node").alias("centre"))
         links = join.links(join.postings.withColumn("family", alone), all_links=True)
         ids = join.nodes.select("node", _doc_id("representative"))
@@ -133,8 +134,8 @@ def _first(row: str) -> Column:
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Store each `row` key with its set's `size` and `representative`, and its group's `leader`."""
-    with Scratch(docs.sparkSession) as scratch:
-        join = _SelfJoin.of(docs, similarity, scratch)
+    with _self_join(docs, similarity) as join:
+        scratch = join.scratch
         stars = scratch.store(join.links_to_centres())
         links = stars.union(join.links(join.with_families(stars))).select("node", "partner")
         nodes = join.nodes.select("node", "digest", "copies", "representative")
@@ -153,6 +154,14 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return stored(rows.select("row", "size", *or_itself))
 
 
+@contextmanager
+def _self_join(docs: DataFrame, similarity: Similarity) -> Iterator["_SelfJoin"]:
+    """Hold a join's tables for a `with` block, whose shuffles have a partition per shard."""
+    spark, shards = docs.sparkSession, shard_count(docs, similarity.shard_shingles)
+    with Scratch(spark) as scratch, partitions_at_least(spark, shards):
+        yield _SelfJoin.of(docs, similarity, shards, scratch)
+
+
 @dataclass(frozen=True)
 class _SelfJoin:
     """The stored tables of one join.
@@ -175,10 +184,12 @@ class _SelfJoin:
     blocks: int
 
     @classmethod
-    def of(cls, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> "_SelfJoin":
+    def of(
+        cls, docs: DataFrame, similarity: Similarity, shards: int, scratch: Scratch
+    ) -> "_SelfJoin":
         width, shard_shingles = similarity.width, similarity.shard_shingles
         rows = adaptive_prefixes(
-            docs, width, similarity.ratio, similarity.max_matches, shard_shingles, scratch
+            docs, width, similarity.ratio, similarity.max_matches, shards, scratch
         )
         nodes = scratch.store(
             rows.where(F.size("prefix") > 0)

@@ -32,7 +32,7 @@ from commonpot.llm.bigrams import (
     pair_keys,
     plan_layout,
 )
-from commonpot.llm.frames import NO_ID, Scratch, stored, texts
+from commonpot.llm.frames import NO_ID, Scratch, partitions_at_least, stored, texts
 from commonpot.llm.parcels import PARCELS, deal, of_kind, received
 from commonpot.llm.seating import Restaurants, draw_gamma
 from commonpot.llm.words import text_blocks
@@ -88,19 +88,17 @@ def score_documents(
     rows = texts(docs, F.coalesce(learn_from, F.lit(False)).alias("learned"))
     rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     layout = plan_layout(rows, settings.common_words, settings.shard_tokens)
-    with Scratch(docs.sparkSession) as scratch:
-        counted = scratch.store(count_pairs(rows, layout, settings.shard_tokens // 64))
-        popular = most_popular(counted, settings.popular_pairs)
-        chain = _Chain(settings, layout)
-        words = scratch.store(_first_seating(counted, chain))
-        chain = chain.advanced(words)
-        for _ in range(settings.burn_in + settings.samples):
-            words = scratch.store(_swept(counted, words, chain))
-            chain = chain.advanced(words)
-        told = stored(_answered(of_kind(counted, "mentioned"), words, chain))
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch, partitions_at_least(spark, layout.shards):
+        with Scratch(spark) as sampling:
+            counted = sampling.store(count_pairs(rows, layout, settings.shard_tokens // 64))
+            popular = most_popular(counted, settings.popular_pairs)
+            words, chain = _sampled(counted, _Chain(settings, layout), sampling)
+            told = scratch.store(_answered(of_kind(counted, "mentioned"), words, chain))
+        costs = stored(_document_costs(rows, told, popular, chain))
 
     score = -F.col("cost") * _UNIT
-    return _document_costs(rows, told, popular, chain).select(
+    return costs.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         "n_tokens",
         "n_known",
@@ -233,6 +231,16 @@ class _Chain:
         return total / self.settings.samples
 
 
+def _sampled(counted: DataFrame, chain: _Chain, scratch: Scratch) -> tuple[DataFrame, _Chain]:
+    """Seat the counted pairs and run all sweeps. Returns the words' records and the chain."""
+    words = scratch.store(_first_seating(counted, chain))
+    chain = chain.advanced(words)
+    for _ in range(chain.settings.burn_in + chain.settings.samples):
+        words = scratch.store(_swept(counted, words, chain))
+        chain = chain.advanced(words)
+    return words, chain
+
+
 def _first_seating(counted: DataFrame, chain: _Chain) -> DataFrame:
     """Start with one table per dish, the seating that Kneser-Ney smoothing assumes."""
 

@@ -65,12 +65,20 @@ def cheapest_matches(frequencies: np.ndarray, basic_length: int, size: int) -> i
     return int(np.argmin(_POSTING_COST * entries + size * candidates)) + 1
 
 
+def shard_count(docs: DataFrame, shard_shingles: int) -> int:
+    """Work out how many shards of about `shard_shingles` the texts fill, or else one per core."""
+    # Words and their blanks take about six bytes, and never fewer than two.
+    shingles = (texts(docs).agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(shingles / shard_shingles))
+
+
 def adaptive_prefixes(
     docs: DataFrame,
     width: int,
     threshold: Fraction,
     max_matches: int,
-    shard_shingles: int,
+    shards: int,
     scratch: Scratch,
 ) -> DataFrame:
     """Describe every row's set: its `row` key, `size`, 128-bit `digest`, `matches` and `prefix`.
@@ -88,10 +96,6 @@ def adaptive_prefixes(
         return _block_prefixes(parcels, threshold, max_matches)
 
     rows = texts(docs, row_key()).select("row.*", "text")
-    # Words and their blanks take about six bytes, and never fewer than two.
-    shingles = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(shingles / shard_shingles))
     with Scratch(docs.sparkSession) as bulky:
         scanned = bulky.store(rows.mapInArrow(scan, PARCELS))
         shared = of_kind(scanned, "counts").groupBy("shard").applyInArrow(_shared_tokens, PARCELS)

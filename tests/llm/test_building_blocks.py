@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from commonpot.llm.alignment import common_subsequence
-from commonpot.llm.frames import Scratch, join_counted, stored
+from commonpot.llm.frames import Scratch, join_counted, partitions_at_least, stored
 from commonpot.llm.parcels import deal, received
 from commonpot.llm.suffix_array import search_suffixes, suffix_order
 from commonpot.llm.words import BETWEEN_BLANKS, LETTERS_AND_DIGITS, Words, text_blocks
@@ -100,6 +100,18 @@ def test_a_counted_join_spreads_a_hot_key_and_loses_no_row(spark, configure):
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 2500
 
 
+@pytest.mark.parametrize("wanted, expected", [(2, 5), (37, 37)])
+def test_shuffles_widen_within_a_block_and_never_narrow(spark, configure, wanted, expected):
+    configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
+
+    def partitions() -> int:
+        return spark.range(100).groupBy(F.col("id") % 50).count().rdd.getNumPartitions()
+
+    with partitions_at_least(spark, wanted):
+        assert partitions() == expected
+    assert partitions() == 5
+
+
 def test_scratch_tables_are_removed_and_nothing_else(spark):
     kept = stored(spark.range(3))
     before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))

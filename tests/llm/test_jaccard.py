@@ -8,7 +8,7 @@ import pytest
 
 from commonpot.llm.frames import Scratch
 from commonpot.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_groups
-from commonpot.llm.shingles import adaptive_prefixes, cheapest_matches
+from commonpot.llm.shingles import adaptive_prefixes, cheapest_matches, shard_count
 from tests.llm.corpus import NO_BROADCAST, ODD_TEXTS, blank_separated, documents, prose, unordered
 
 
@@ -94,8 +94,8 @@ def test_a_prefix_grows_only_while_that_is_estimated_to_pay():
 
 def test_each_further_match_lengthens_the_prefix_by_one(spark):
     with Scratch(spark) as scratch:
-        ratio = Similarity(threshold=0.9).ratio
-        described = adaptive_prefixes(documents(spark, ROWS), 3, ratio, 8, 10_000, scratch)
+        docs, ratio = documents(spark, ROWS), Similarity(threshold=0.9).ratio
+        described = adaptive_prefixes(docs, 3, ratio, 8, shard_count(docs, 10_000), scratch)
         rows = described.where("size(prefix) > 0").collect()
     assert len({row.matches for row in rows}) > 2
     assert all(row.skipped + len(row.prefix) == row.size // 10 + row.matches for row in rows)
