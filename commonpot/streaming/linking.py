@@ -3,14 +3,15 @@
 A stream-stream join would hold every project in state for good, the largest fund's in one task.
 Here only the projects that come before their support are set aside, in a table, and each is picked
 up by the one batch that first sees the donor's money for its fund and year. That batch searches
-the table for those funds alone, and no other batch reads it.
+the table for those funds alone, and no other batch reads it. Most of the table's rows are always
+projects that still wait.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commonpot.operators.linking import FUND_ID, distinct_keys, with_match_flag
-from commonpot.operators.scaling import checkpoint
+from commonpot.operators.scaling import broadcast_if_small, checkpoint
 from commonpot.operators.selection import donor_history, having
 from commonpot.operators.totals import stack
 from commonpot.sinks.releases import Draft
@@ -22,6 +23,8 @@ SUPPORT = "supported_funds"
 
 _LINK = ("allocation_year", FUND_ID)
 _PROJECT_COLUMNS = ("chf_project_code", *_LINK, "organization_name", "budget")
+# The manifest's count of the early projects that were matched but are still in their table.
+_RECALLED = "recalled_early_projects"
 
 
 def supported_projects(
@@ -43,7 +46,23 @@ def _link_batch(draft: Draft, batch: DataFrame) -> None:
 
     candidates = batch.where(F.col("is_project")).select(*_PROJECT_COLUMNS)
     if EARLY in draft.tables and not newly_supported.isEmpty():
-        candidates = stack(candidates, draft.search(EARLY, newly_supported))
+        candidates = stack(candidates, _recall_early(draft, known, newly_supported))
     flagged = checkpoint(with_match_flag(candidates, supported, _LINK, "supported"))
     draft.append(MATCHED, flagged.where(F.col("supported")).drop("supported"))
     draft.append(EARLY, flagged.where(~F.col("supported")).drop("supported"), searched_by=_LINK)
+
+
+def _recall_early(draft: Draft, known: DataFrame, newly_supported: DataFrame) -> DataFrame:
+    """Fetch the early projects of the newly supported funds, to be linked again.
+
+    They stay in their table until half of its rows have been matched. Then all projects that no
+    earlier batch matched are fetched and the table starts anew, so no more rows are ever rewritten
+    than matched.
+    """
+    early, found = draft.table(EARLY), draft.search(EARLY, newly_supported)
+    recalled = draft.details.pop(_RECALLED, 0) + found.count()
+    if 2 * recalled < early.count():
+        draft.details[_RECALLED] = recalled
+        return found
+    draft.omit(EARLY)
+    return early.join(broadcast_if_small(known), list(_LINK), "left_anti")

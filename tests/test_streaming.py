@@ -16,7 +16,7 @@ from commonpot.queries import streams
 from commonpot.sinks.quarantine import QUARANTINE
 from commonpot.sinks.releases import MAX_PARTS, Draft, current_release, publishing
 from commonpot.sources.tables import Tables
-from commonpot.streaming import feeds, totals, versions
+from commonpot.streaming import feeds, linking, totals, versions
 from tests.helpers import arrow_table, land, rows, stored, write_tables
 
 # Each query with the tables that it streams, and the stored tables to compare besides its result.
@@ -138,6 +138,19 @@ def test_a_late_version_cancels_an_event(spark, tmp_path, out_dir):
     assert rows(events, "update_id", "cancelled") == [(1, True), (2, False)]
 
 
+def test_early_projects_are_emitted_once_and_go_when_half_are_matched(spark, tmp_path, out_dir):
+    projects = [{"allocation_year": 2026, "pooled_fund_id": n // 2} for n in range(8)]
+    landing = write_tables(tmp_path / "landing", fund_projects=projects)
+    assert streams.stream_supported_projects(spark, landing, out_dir=out_dir).isEmpty()
+
+    for fund, still_stored in enumerate([8, 4, 2, 0]):
+        support = {"donor_name": "United States", "fiscal_year": 2026, "pooled_fund_id": fund}
+        land(landing, "fund_contributions", f"fund-{fund}", [support])
+        matched = streams.stream_supported_projects(spark, landing, out_dir=out_dir)
+        assert rows(matched, "pooled_fund_id") == [(n // 2,) for n in range(2 * fund + 2)]
+        assert current_release(spark, out_dir).table(linking.EARLY).count() == still_stored
+
+
 def test_a_store_made_anew_gets_all_updates_again(spark, awkward, out_dir):
     expected = rows(streams.stream_contribution_upsert(spark, awkward, out_dir))
     maintenance.create_contribution_store(Tables(spark, awkward).contributions, out_dir)
